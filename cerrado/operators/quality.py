@@ -80,9 +80,14 @@ def date_gaps(df: DataFrame, key: str, date: str, as_of: dt.date, days: int = 30
             .orderBy(key, "gap_start"))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _age_hours(ts: Column, now: dt.datetime) -> Column:
-    now_col = F.lit(now).cast("timestamp_ntz")
-    return (F.unix_micros(now_col.cast("timestamp")) - F.unix_micros(ts.cast("timestamp"))) / F.lit(3_600_000_000.0)
+    """Hours from a zone-less timestamp to ``now`` (both read as UTC wall clock)."""
+    return F.timestamp_diff("MICROSECOND", ts, ntz_literal(now)) / F.lit(3_600_000_000.0)
 
 
 def stale_keys(expected: DataFrame, loads: DataFrame, key: str, loaded_col: str, now: dt.datetime,
