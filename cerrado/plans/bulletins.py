@@ -136,7 +136,7 @@ def bulletin_audit(pages: DataFrame, run_started: dt.datetime | None = None,
     inserted = extract_bulletins(pages).groupBy("doc_id").agg(F.count(F.lit(1)).alias("ins"))
     found = (section_lines(pages).select("doc_id").unionByName(death_lines(pages).select("doc_id"))
              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("found")))
-    blank = pages.groupBy("doc_id").agg(F.bool_and(F.trim("text") == "").alias("all_blank"))
+    blank = pages.groupBy("doc_id").agg(F.bool_and(F.col("text").rlike(r"^\s*$")).alias("all_blank"))
     periods = bulletin_periods(pages)
     a = (periods.join(blank, "doc_id", "left").join(inserted, "doc_id", "left").join(found, "doc_id", "left")
          .select("doc_id", "url", "ano", "all_blank", F.coalesce("ins", F.lit(0)).alias("ins"),
