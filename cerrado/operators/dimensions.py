@@ -28,11 +28,12 @@ def _relevant_events(changes: DataFrame, key: str, order: Sequence[str], insert_
     """Events from each key's first insert on: that insert plus later non-insert changes.
 
     Updates before the first insert and repeated inserts do nothing, so they
-    are dropped here.
+    are dropped here. The first insert is a window aggregate over the key, so
+    this step and the ordered windows that follow share one shuffle on the key.
     """
-    first = (changes.where(F.col("op") == insert_value)
-             .groupBy(key).agg(F.min(F.struct(*order)).alias("__first")))
-    ev = changes.join(first, key, "inner").withColumn("__pos", F.struct(*order))
+    pos = F.struct(*order)
+    first = F.min(F.when(F.col("op") == insert_value, pos)).over(Window.partitionBy(key))
+    ev = changes.withColumn("__pos", pos).withColumn("__first", first)
     return ev.where((F.col("__pos") == F.col("__first"))
                     | ((F.col("op") != insert_value) & (F.col("__pos") > F.col("__first"))))
 

@@ -32,6 +32,9 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
     tagged = (ranged.withColumn("__mid", mid)
               .withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))
               .withColumn("__local", F.col("__mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    # The numbered rows are read twice (counts and offsets); a reliable checkpoint in the shared
+    # checkpoint folder fixes the numbering once, so both reads and any retried task see the same ids.
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
