@@ -203,6 +203,18 @@ def write_fact_mart(facts: DataFrame, path: str) -> None:
      .partitionBy("year_month").parquet(path))
 
 
+def read_fact_mart(spark: SparkSession, path: str, since: dt.date | None = None) -> DataFrame:
+    """Read a published mart; with ``since`` only the month folders that can hold those dates are listed.
+
+    A ``date`` predicate alone does not prune ``year_month`` folders, so the
+    matching partition predicate is added explicitly.
+    """
+    facts = spark.read.parquet(path)
+    if since is not None:
+        facts = facts.where((F.col("year_month") >= since.strftime("%Y-%m")) & (F.col("date") >= F.lit(since)))
+    return facts.select(*FACT_COLUMNS)
+
+
 def write_alerts(alerts: DataFrame, path: str) -> None:
     """Publish the alert table, fully rebuilt each run."""
     alerts.sortWithinPartitions("location_id", "date").write.mode("overwrite").parquet(path)

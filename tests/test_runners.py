@@ -72,3 +72,18 @@ def test_materialize_partitions_and_reload(spark, tmp_path, sf001):
     assert back.count() == facts.count() and "year_month" in back.columns
     full_reload(facts.limit(3), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_published_mart_is_pruned_by_month(spark, tmp_path, sf001):
+    import contextlib
+    import io
+    facts = climate.daily_facts_job(spark, sf001)
+    path = str(tmp_path / "mart")
+    climate.write_fact_mart(facts, path)
+    since = dt.date(2024, 12, 1)
+    recent = climate.read_fact_mart(spark, path, since)
+    assert recent.count() == facts.where(F.col("date") >= F.lit(since)).count()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        recent.explain("formatted")
+    assert "PartitionFilters: [isnotnull(year_month" in buf.getvalue()
