@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cerrado.functions.text import parse_count
 from cerrado.sources import feed
-from cerrado.sources.tables import read_table
+from cerrado.sources.tables import read_table, spread
 
 TABLE_FIELDS = {
     "municipio": feed.MESSAGE_FIELDS,
@@ -74,7 +74,7 @@ def by_state_month(estado_rows: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- (spark, root)
 
 def _feed(spark, root):
-    return read_table(spark, root, "incident_feed")
+    return spread(read_table(spark, root, "incident_feed"))
 
 
 def incident_messages_parsed_job(spark: SparkSession, root: str) -> DataFrame:

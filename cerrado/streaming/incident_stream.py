@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cerrado.plans import incidents
 from cerrado.session import work_path
 from cerrado.sources import feed
-from cerrado.sources.tables import table_path
+from cerrado.sources.tables import spread, table_path
 
 TABLES_DIR = "tables"
 REJECTS_DIR = "rejects"
@@ -55,7 +55,7 @@ def previous_tables(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Merge one micro-batch into a new version of the keyed tables."""
     spark = batch.sparkSession
-    parsed = feed.parse_messages(batch).persist()
+    parsed = feed.parse_messages(spread(batch)).persist()
     try:
         valid = parsed.where(F.col("reject_reason").isNull()).select(
             "topic", "partition", "offset", "timestamp", *[F.col(f"msg.{f}").alias(f) for f in feed.MESSAGE_FIELDS])
