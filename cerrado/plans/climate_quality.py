@@ -41,10 +41,14 @@ CHECK_TIME = climate.DEFAULT_CHECK_TIME
 AS_OF = climate.DEFAULT_AS_OF
 
 
-def layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def layers(spark: SparkSession, root: str, materialize: bool = False) -> dict[str, DataFrame]:
+    """The six checked layers. With ``materialize`` the fact mart, which most checks read, is
+    checkpointed once in the shared checkpoint folder instead of being rebuilt by each check."""
     raw_daily = read_table(spark, root, "weather_daily")
     raw_hourly = read_table(spark, root, "weather_hourly")
     facts = climate.daily_facts_job(spark, root)
+    if materialize:
+        facts = facts.checkpoint(eager=True)
     return {
         "raw_hourly": raw_hourly,
         "raw_daily": raw_daily,
@@ -105,7 +109,7 @@ def source_freshness(raw_hourly: DataFrame, raw_daily: DataFrame, now: dt.dateti
 
 def checks(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every climate check by name, each returning its failing rows."""
-    m = layers(spark, root)
+    m = layers(spark, root, materialize=True)
     sites = read_table(spark, root, "weather_sites")
     return {
         "not_null_violations": not_null_violations(m),
