@@ -3,12 +3,15 @@
 Each ``sql/<query>.sql`` file is one statement over the raw tables registered
 as views under their own names. Report statements may refer to the common
 table expressions ``facts`` (the daily fact mart) and ``alerts``; the loader
-prepends their definitions from ``sql/daily_facts.sql``.
+prepends their definitions from ``sql/daily_facts.sql``. A statement may also
+name another statement as ``{{name}}``, which the loader replaces by that
+statement in parentheses.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 SHARED = {"daily_facts"}
@@ -29,7 +32,8 @@ FROM facts
 
 def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read().strip().rstrip(";")
+        text = fh.read().strip().rstrip(";")
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: f"({_read(m.group(1))})", text)
 
 
 def with_marts(body: str) -> str:
@@ -48,7 +52,8 @@ def statements() -> dict[str, str]:
         if name in SHARED:
             continue
         body = _read(name)
-        out[name] = with_marts(body) if ("facts" in body or "alerts" in body) else body
+        uses_marts = re.search(r"\b(facts|alerts)\b", body) is not None
+        out[name] = with_marts(body) if uses_marts else body
     out["daily_facts_mart"] = with_marts("SELECT * FROM facts")
     out["climate_alerts_mart"] = with_marts("SELECT * FROM alerts")
     return out
