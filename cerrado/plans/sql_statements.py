@@ -40,7 +40,10 @@ def with_marts(body: str) -> str:
     """Prefix a statement with the ``facts`` and ``alerts`` definitions it refers to."""
     facts = _read("daily_facts")
     alerts = f"SELECT * FROM ({ALERTS_SQL}) WHERE alert_type IS NOT NULL"
-    return f"WITH facts AS ({facts}), alerts AS ({alerts})\n{body}"
+    head = f"WITH facts AS ({facts}), alerts AS ({alerts})"
+    if re.match(r"(?i)^\s*WITH\s", body):
+        return head + ",\n" + re.sub(r"(?i)^\s*WITH\s", "", body, count=1)
+    return f"{head}\n{body}"
 
 
 def statements() -> dict[str, str]:
