@@ -436,16 +436,22 @@ def filter_options(records: DataFrame) -> DataFrame:
     return out.orderBy("campo", F.col("__n").asc_nulls_last(), "valor").drop("__n")
 
 
-def filter_incidents(records: DataFrame, categoria: str | None = "roubo", ano: int | None = 2023,
-                     mes: int | None = None, municipio: str | None = None, regiao: str | None = None) -> DataFrame:
+def filter_records(records: DataFrame, categoria: str | None = "roubo", ano: int | None = 2023,
+                   mes: int | None = None, municipio: str | None = None, regiao: str | None = None) -> DataFrame:
     """Records equal to every set parameter (0 or empty means unset), newest month first."""
     out = records
     for col, value in [("categoria", categoria), ("ano", ano), ("mes", mes), ("municipio", municipio),
                        ("regiao", regiao)]:
         if value not in (None, 0, "") and col in records.columns:
             out = out.where(F.col(col) == value)
-    return (out.orderBy(F.col("ano").asc_nulls_first(), F.col("mes").desc_nulls_first())
-            .select("doc_id", "page_no", "line_no", "categoria", "ano", "mes", "municipio", "quantidade"))
+    return out.orderBy(F.col("ano").asc_nulls_first(), F.col("mes").desc_nulls_first())
+
+
+def filter_incidents(records: DataFrame, categoria: str | None = "roubo", ano: int | None = 2023,
+                     mes: int | None = None, municipio: str | None = None, regiao: str | None = None) -> DataFrame:
+    """The dashboard's record list for the given filters."""
+    return filter_records(records, categoria, ano, mes, municipio, regiao).select(
+        "doc_id", "page_no", "line_no", "categoria", "ano", "mes", "municipio", "quantidade")
 
 
 def occurrence_totals(records: DataFrame) -> DataFrame:
@@ -606,61 +612,4 @@ def write_export(records: DataFrame, path: str, fmt: str = "json") -> None:
 
 
 def export_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_report(filter_incidents(_records(spark, root)).join(
-        _records(spark, root).select("doc_id", "page_no", "line_no", "tipo", "fonte"), ["doc_id", "page_no", "line_no"]))
-
-
-# ------------------------------------------------------------ routing
-
-PROFILE_COLUMNS = ["doc_id", "page_no", "item_no", "categoria", "municipio", "tipo", "quantidade"]
-
-
-def _common(df: DataFrame, categoria: Column | None = None, item: Column | None = None) -> DataFrame:
-    cols = {
-        "doc_id": F.col("doc_id"),
-        "page_no": F.col("page_no") if "page_no" in df.columns else F.lit(None).cast("int"),
-        "item_no": item if item is not None else F.col("line_no"),
-        "categoria": categoria if categoria is not None else F.col("categoria"),
-        "municipio": F.col("municipio") if "municipio" in df.columns else F.lit(None).cast("string"),
-        "tipo": F.col("tipo") if "tipo" in df.columns else F.lit(None).cast("string"),
-        "quantidade": F.col("quantidade").cast("bigint"),
-    }
-    return df.select(*[v.alias(k) for k, v in cols.items()])
-
-
-def extract_by_profile(pages: DataFrame, cells: DataFrame, profile: str) -> DataFrame:
-    """Route bulletin pages to the extractors of one layout profile and union their records.
-
-    ``tables``: page 1 state totals, page 2 violent deaths, homicide tables on any page;
-    ``headers``: page 1 robbery/theft by table header, page 2 deaths by header;
-    ``lines``: page 1 sections, page 2 death lines; ``multi_year``: series pages.
-    """
-    table_item = F.col("table_no") * 10000 + F.col("row_no")
-    if profile == "tables":
-        parts = [_common(state_totals(cells).withColumn("page_no", F.lit(1)), item=table_item),
-                 _common(violent_death_rows(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas"),
-                         table_item),
-                 _common(homicide_rows(cells, pages), F.lit("homicidio"), table_item)]
-    elif profile == "headers":
-        parts = [_common(theft_rows_by_header(cells).withColumn("page_no", F.lit(1)), item=table_item),
-                 _common(death_rows_by_header(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas"),
-                         table_item)]
-    elif profile == "lines":
-        parts = [_common(section_lines(pages)), _common(death_lines(pages), F.lit("mortes_violentas"))]
-    elif profile == "multi_year":
-        parts = [_common(multi_year_lines(pages)), _common(municipal_homicide_lines(pages))]
-    else:
-        raise ValueError(f"unknown profile {profile!r}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def union_incidents(tables: dict[str, DataFrame]) -> DataFrame:
-    """Concatenate per-category occurrence tables whose columns differ, tagging each row with its category."""
-    out = None
-    for category, df in tables.items():
-        tagged = df.withColumn("categoria", F.lit(category))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
+    return export_report(filter_records(_records(spark, root)))
