@@ -14,7 +14,7 @@ import os
 import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-SHARED = {"daily_facts", "sales_star"}
+SHARED = {"daily_facts", "sales_star", "portal_anchors"}
 
 ALERTS_SQL = """
 SELECT date, location_id, city_name, state_name, state_code, region,
