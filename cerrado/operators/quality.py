@@ -35,7 +35,7 @@ def accepted_range(df: DataFrame, model: str, ranges: dict[str, tuple[float, flo
 def accepted_values(df: DataFrame, model: str, column: str, values: Iterable[str] | DataFrame) -> DataFrame:
     """(model, column_name, value, n) for non-NULL values outside the accepted set.
 
-    The set is a literal list or a one-column DataFrame (a reference table),
+    The set is a literal list or a one-column DataFrame (a lookup table),
     which is used through an anti join.
     """
     present = df.where(F.col(column).isNotNull())
@@ -122,7 +122,7 @@ def validate_batch(df: DataFrame, min_rows: int = 10) -> DataFrame:
         (F.col("rows") < min_rows).alias("low_volume"))
 
 
-def contract_violations(df: DataFrame, required: Sequence[str], non_null: Sequence[str] = (),
+def schema_violations(df: DataFrame, required: Sequence[str], non_null: Sequence[str] = (),
                         max_lengths: dict[str, int] | None = None) -> DataFrame:
     """Columns missing from the schema, NULLs in non-NULL columns and over-long strings.
 

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Load a typed reference table from a CSV file with a header row."""
+    """Load a typed seed table from a CSV file with a header row."""
     return spark.read.schema(schema).option("header", True).csv(path)
 
 

@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: order-insensitive equality of Spark and reference rows."""
+"""Comparison helpers for tests: order-insensitive equality of Spark rows and expected rows."""
 
 import datetime as dt
 import math

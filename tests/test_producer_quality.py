@@ -57,7 +57,7 @@ def test_quality_operators(spark):
     av = {(r.value, r.n) for r in q.accepted_values(df, "m", "s", ["ab", "a"]).collect()}
     assert av == {("abcdef", 1)}
     cv = {(r.rule, r.column_name, r.failures) for r in
-          q.contract_violations(df, ["k", "s", "missing"], non_null=["k"], max_lengths={"s": 5}).collect()}
+          q.schema_violations(df, ["k", "s", "missing"], non_null=["k"], max_lengths={"s": 5}).collect()}
     assert cv == {("missing_column", "missing", 1), ("null", "k", 1), ("length", "s", 1)}
     vb = q.validate_batch(df).first()
     assert (vb.rows, vb.status, vb.low_volume) == (3, "success", True)
