@@ -317,25 +317,24 @@ def validate_places(candidates: DataFrame, gazetteer: DataFrame, name_col: str =
 
     The containment test against the gazetteer is exact but runs as an equi-join:
     each candidate emits its substrings of the lengths that occur in the
-    gazetteer (a handful of distinct lengths), which are joined to the
-    gazetteer on equality. No candidate is paired with every gazetteer entry.
+    gazetteer (a handful of distinct lengths, bounded by the longest name),
+    which are joined to the gazetteer on equality. No candidate is paired with
+    every gazetteer entry, and nothing is collected to the driver.
     """
     up = F.upper(F.trim(F.col(name_col)))
     cand = candidates.withColumn("__up", up)
     cand = cand.where((F.length(F.col(name_col)) >= 3) & F.col(name_col).rlike(r"\p{L}")
                       & ~tx.contains_any(F.col("__up"), blocked))
-    lengths = sorted(r[0] for r in gazetteer.select(F.length("place")).distinct().collect() if r[0])
-    if not lengths:
-        return cand.limit(0).drop("__up")
+    places = gazetteer.select("place").where(F.length("place") > 0).distinct()
+    # The distinct name lengths (a short array) arrive as a scalar subquery, evaluated once.
+    lengths = places.select(F.array_sort(F.collect_set(F.length("place")))).scalar()
     cand = cand.withColumn("__cid", F.monotonically_increasing_id())
-    def substrings_of(n: int) -> Column:
-        last_start = F.length("__up") - F.lit(n) + 1
-        starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda s: F.substring(F.col("__up"), s, n))
-
-    subs = F.flatten(F.array(*[substrings_of(n) for n in lengths]))
-    pieces = cand.select("__cid", F.explode(F.filter(subs, lambda s: F.length(s) > 0)).alias("place")).distinct()
-    hits = pieces.join(gazetteer.select("place").distinct(), "place", "left_semi").select("__cid").distinct()
+    up_len = F.length("__up")
+    subs = F.flatten(F.transform(F.col("__lens"), lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(up_len - n + 1, F.lit(1))), lambda s: F.substr(F.col("__up"), s, n))))
+    pieces = (cand.withColumn("__lens", lengths)
+              .select("__cid", F.explode(subs).alias("place")).distinct())
+    hits = pieces.join(places, "place", "left_semi").select("__cid").distinct()
     return cand.join(hits, "__cid", "left_semi").drop("__cid", "__up")
 
 
