@@ -62,8 +62,11 @@ def parse_payloads(responses: DataFrame, body_col: str = "body") -> DataFrame:
 
 
 def local_to_utc(local_text: Column, offset_seconds: Column) -> Column:
-    """A zone-less local ``yyyy-MM-ddTHH:mm`` string minus its UTC offset, as an instant."""
-    as_utc = F.to_timestamp(F.concat(local_text, F.lit("Z")), "yyyy-MM-dd'T'HH:mmX")
+    """A zone-less local ``yyyy-MM-ddTHH:mm`` string minus its UTC offset, as an instant.
+
+    A malformed time string gives NULL rather than failing the whole run.
+    """
+    as_utc = F.try_to_timestamp(F.concat(local_text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mmX"))
     return F.timestamp_seconds(F.unix_seconds(as_utc) - F.coalesce(offset_seconds, F.lit(0)).cast("bigint"))
 
 
@@ -96,7 +99,7 @@ def flatten_daily(responses: DataFrame) -> DataFrame:
     off = F.col(f"{p}.utc_offset_seconds")
     cols = [
         F.col("response_id"), F.col("location_id"),
-        F.to_date(F.col("t")).alias("date"),
+        F.try_to_date(F.col("t")).alias("date"),
         F.col(f"{p}.latitude").alias("latitude"), F.col(f"{p}.longitude").alias("longitude"),
     ]
     for m, t in DAILY_MEASURES:
