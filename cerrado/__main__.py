@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     module, func = args.job.split(":")
     job = getattr(importlib.import_module(f"cerrado.{module}"), func)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     df = job(spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

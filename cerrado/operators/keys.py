@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cerrado.session import ensure_checkpoint_dir
+from cerrado.session import shared_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -36,7 +36,7 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, start: i
               .withColumn("__local", F.col("__mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
     # The numbered rows are read twice (counts and offsets); a reliable checkpoint in the shared
     # checkpoint folder fixes the numbering once, so both reads and any retried task see the same ids.
-    ensure_checkpoint_dir(df.sparkSession)
+    shared_folder(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

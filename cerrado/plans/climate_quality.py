@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cerrado.functions.climate import PRECIPITATION_CLASSES, UV_RISK_LEVELS
 from cerrado.operators import quality as q
 from cerrado.plans import climate
-from cerrado.session import ensure_checkpoint_dir
+from cerrado.session import shared_folder
 from cerrado.sources.tables import read_table
 
 # Columns each layer declares not null.
@@ -49,7 +49,7 @@ def layers(spark: SparkSession, root: str, materialize: bool = False) -> dict[st
     raw_hourly = read_table(spark, root, "weather_hourly")
     facts = climate.daily_facts_job(spark, root)
     if materialize:
-        ensure_checkpoint_dir(spark)
+        shared_folder(spark)
         facts = facts.checkpoint(eager=True)
     return {
         "raw_hourly": raw_hourly,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,47 +24,53 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "cerrado", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "cerrado", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    On a cluster the launcher supplies the master and sizing; this helper is
-    for command-line runs and tests.
+    The launcher (``spark-submit`` or the cluster's defaults) names the master
+    and the number of shuffle partitions; both are set here only when given.
     """
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, for intermediate tables and checkpoints.
 
-    The folder named by ``spark.checkpoint.dir`` is used when set. Only when it
-    is unset (a local run or a test) a fresh local folder is made and set.
+    That is the folder already set on the context, else the one that
+    ``spark.checkpoint.dir`` names. In local mode, where every task runs on one
+    machine, a new temporary folder serves when neither is set; on a cluster
+    that is an error, because executors would not see each other's files.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="cerrado-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    held = context._jsc.sc().getCheckpointDir()
+    if held.isDefined():
+        return held.get()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        named = tempfile.mkdtemp(prefix="cerrado-shared-")
+    context.setCheckpointDir(named)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared checkpoint folder for one job run.
+    """A new, unique path under the shared folder for one job run.
 
     Jobs that must write intermediate or output tables (upserted versions,
     stream checkpoints, quality failures) write them here unless the caller
     passes an explicit location.
     """
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
