@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cerrado.llm.running_totals import running_totals
+from cerrado.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -63,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats
     """
     rows = docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("size"),
                        _key(seed).alias("random_key"), _text_key().alias("text_key"))
-    rows = rows.fillna({"size": 0})
+    rows = stored(rows.fillna({"size": 0}), "sizes")
     placed = running_totals(rows, ["random_key", "doc_id", "text_key", "size"], ["size"], ["source"])
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_repeats).withColumnRenamed("source", "of_source")
