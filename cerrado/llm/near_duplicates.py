@@ -8,8 +8,9 @@ band of registers are candidates. Their similarity is first estimated from all
 registers by maximum likelihood, given both set sizes; what may reach the
 threshold is compared on full sets.
 
-Copies cost little: documents with equal sets form one class before anything is
-compared, and in each band only links that can join two groups are looked for.
+Documents with equal sets form one class before anything is compared, so copies
+cost little. Candidates are compared in blocks, and a block returns no more
+links than it has members, however many pairs are similar.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cerrado.llm.components import connected_components
@@ -26,6 +28,7 @@ from cerrado.llm.stored import stored
 from cerrado.llm.wordhash import Words, mix, slices, split
 
 BANDS, ROWS = 25, 6
+BLOCK = 512            # classes of an area that are compared with as many others at once
 SCALE = 1.001          # neighbouring register values stand for hashes that differ by this factor
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,20 +70,45 @@ def registers(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def estimated_similarity(one: np.ndarray, other: np.ndarray, n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood Jaccard similarity of pairs from their registers and set sizes."""
-    more, less = (one > other).sum(1), (one < other).sum(1)
-    same = one.shape[1] - more - less
-    u = n_one / (n_one + n_other)
-    v = 1 - u
-    grid = np.linspace(0, 1, 101)[None] * np.minimum(u / v, v / u)[:, None]
+    """Maximum-likelihood Jaccard similarity of each set on one side with each on the other.
 
-    def chance(x: np.ndarray) -> np.ndarray:
-        return -np.log1p(-np.clip(x, 0, 1) * (SCALE - 1) / SCALE) / np.log(SCALE)
-
-    p, q = chance(u[:, None] - v[:, None] * grid), chance(v[:, None] - u[:, None] * grid)
-    tiny = 1e-9
-    likelihood = more[:, None] * np.log(p + tiny) + less[:, None] * np.log(q + tiny) + same[:, None] * np.log(np.maximum(1 - p - q, 0) + tiny)
-    return grid[np.arange(len(grid)), likelihood.argmax(1)]
+    On so fine a scale the likelihood of the registers that are equal, larger
+    and smaller peaks at the share of equal ones, or at the ratio of the set
+    sizes where that is less, as no similarity can exceed it.
+    """
+    same = np.stack([(row == other).mean(1) for row in one])
+    return np.minimum(same, np.minimum(n_one[:, None], n_other) / np.maximum(n_one[:, None], n_other))
+
+
+def shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set on one side with each on the other."""
+    left, right = np.concatenate(one), np.concatenate(other)
+    common = np.intersect1d(left, right)
+    rows = [np.repeat(np.arange(len(sets)), [len(x) for x in sets]) for sets in (one, other)]
+    total = np.zeros((len(one), len(other)), np.float32)
+    for at in range(0, len(common), 4096):
+        part = common[at:at + 4096]
+        marks = []
+        for grams, row, sets in zip((left, right), rows, (one, other), strict=True):
+            place = np.searchsorted(part, grams)
+            held = (place < len(part)) & (part[np.minimum(place, len(part) - 1)] == grams)
+            mark = np.zeros((len(sets), len(part)), np.float32)
+            mark[row[held], place[held]] = 1
+            marks.append(mark)
+        total += marks[0] @ marks[1].T
+    return total.astype(np.int64)
+
+
+def _joined(linked: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links as few as needed: each node with the smallest one that links between the two sides lead to."""
+    none = np.iinfo(np.int64).max
+    low, high = one.copy(), other.copy()
+    while True:
+        before = low.sum(dtype=np.uint64), high.sum(dtype=np.uint64)
+        low = np.minimum(low, np.where(linked, high[None], none).min(1))
+        high = np.minimum(high, np.where(linked, low[:, None], none).min(0))
+        if before == (low.sum(dtype=np.uint64), high.sum(dtype=np.uint64)):
+            return np.concatenate([one, other]), np.concatenate([low, high])
 
 
 def _sketched(docs: DataFrame, n: int) -> DataFrame:
@@ -107,33 +135,39 @@ def _sketched(docs: DataFrame, n: int) -> DataFrame:
         sketch, "doc_id bigint, text_key bigint, n_shingles bigint, mark_a bigint, mark_b bigint, bands array<bigint>, registers binary")
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a, b`` whose estimate is not clearly under the threshold, with the estimate."""
-    side = {s: classes.select(F.col("node").alias(s), F.col("registers").alias(f"registers_{s}"), F.col("n_shingles").alias(f"n_{s}"))
-            for s in "ab"}
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch[f"registers_{s}"].to_pylist()), np.uint16).reshape(len(batch), -1) for s in "ab")
-            guess = estimated_similarity(one, other, *(batch[f"n_{s}"].to_numpy() for s in "ab")) if len(batch) else np.zeros(0)
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(guess)], ["a", "b", "estimate"]).filter(pa.array(guess >= least))
-
-    return pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(judge, "a bigint, b bigint, estimate double")
-
+def _links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` among the nodes of each area (``area, node, registers, grams``) that join what similar sets join.
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets reach the threshold."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for one, other in zip(batch["set_a"], batch["set_b"], strict=True):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                good.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+    An area is cut into blocks of bounded size, and one task compares two
+    blocks, so large areas spread over many tasks.
+    """
+    blocks = nodes.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks")).withColumnRenamed("area", "of_area")
+    placed = nodes.join(blocks, F.col("area") == F.col("of_area")).withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
+    placed = placed.withColumn("with_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)))
+    least = percent / 100 - 6 * np.sqrt(percent / 100 * (1 - percent / 100) / (BANDS * ROWS))
 
-    side = {s: sets.select(F.col("node").alias(s), F.col("grams").alias(f"set_{s}")) for s in "ab"}
-    return pairs.select("a", "b").join(side["a"], "a").join(side["b"], "b").mapInArrow(compare, "a bigint, b bigint")
+    def compare(table: pa.Table) -> pa.Table:
+        first = table["own"].to_numpy() == pc.min(table["lower"]).as_py()
+        second = table["own"].to_numpy() == pc.max(table["upper"]).as_py()
+        names = table["node"].to_numpy()
+        kept = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(len(names), -1)
+        sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        one, other = np.flatnonzero(first), np.flatnonzero(second)
+        if not len(one) or not len(other):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        likely = (estimated_similarity(kept[one], kept[other], sizes[one], sizes[other]) >= least) & (names[one][:, None] != names[other])
+        one, other = one[likely.any(1)], other[likely.any(0)]
+        if not len(one):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        shared = shared_shingles([sets[i] for i in one], [sets[i] for i in other])
+        linked = 100 * shared >= percent * (sizes[one][:, None] + sizes[other] - shared)
+        a, b = _joined(linked, names[one], names[other])
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    pairs = placed.withColumns({"lower": F.least("own", "with_block"), "upper": F.greatest("own", "with_block")})
+    return pairs.select("area", "lower", "upper", "own", "node", "registers", "grams").groupBy("area", "lower", "upper").applyInArrow(
+        compare, "a bigint, b bigint")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -168,27 +202,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     classes = stored(classes.select(*same, "one.*", F.xxhash64(*same).alias("node")), "classes")
 
     members = classes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(shared, "band"), "bands")
-    least = percent / 100 - 6 * np.sqrt(percent / 100 * (1 - percent / 100) / (BANDS * ROWS))
-    nodes = members.select("node").distinct()
-    sets = stored(_full_sets(docs, classes.join(nodes, "node").select("node", "doc_id", "text_key"), shingle), "sets")
-
-    # Every class is first compared with the most similar one of those that lead its bands.
-    leads = _likely(members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), classes, least)
-    best = leads.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-    links = stored(_confirmed(best, sets, percent), "links")
-    # Then whatever shares a band and is still in different groups: the largest group of a band needs no search within.
-    grouped = connected_components(links)
-    placed = members.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    placed = stored(placed.join(main, "band").drop("parts"), "parts")
-    rest = placed.where("component <> main").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "main")
-    pairs = rest.join(others, "band").where("of_a <> of_b AND (of_b = main OR a < b)").select("a", "b").distinct()
-    more = _confirmed(_likely(pairs, classes, least), sets, percent)
-    groups = connected_components(links.union(more))
+    leads = members.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    together = members.join(leads, "band").select(F.col("node").alias("a"), F.col("lead").alias("b")).where("a <> b").distinct()
+    # An area holds all classes that shared bands lead to, and so every pair that can be similar.
+    areas = stored(connected_components(together).withColumnRenamed("component", "area"), "areas")
+    sets = _full_sets(docs, classes.join(areas, "node").select("node", "doc_id", "text_key"), shingle)
+    nodes = stored(areas.join(classes.select("node", "registers"), "node").join(sets, "node"), "sets")
+    groups = connected_components(stored(_links(nodes, percent), "links"))
 
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
