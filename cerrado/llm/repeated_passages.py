@@ -7,7 +7,7 @@ depth, so equal nodes meet by their key, and the first suffix under a node is
 the original.
 
 Most suffixes have no partner, and these never leave the task that reads them:
-a window is named after the smallest hash of four words in it, which equal
+a window is named after the smallest hash of eight words in it, which equal
 windows share, and only windows with a name that occurs again are compared. The
 names that do are kept in a bit map of bounded size. Where a corpus has more of
 them than it can tell apart, more windows are compared, with the same result.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cerrado.llm.wordhash import Words, mix, slices, split
 
 WINDOW = 20
-NAMED_BY = 4
+NAMED_BY = 8
 MAX_BITS = 30                      # of the bit map's size in bits, so it never takes more than 128 MB
 _BLOCKS = 12                       # the map is made in as many parts as a number of this many bits tells apart
 _PLACE = np.uint64((1 << 22) - 1)
@@ -185,7 +185,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and text count as one document; a null ``doc_id`` comes after all others.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-                       (F.coalesce(F.xxhash64("text"), F.lit(0)) % (1 << 30)).cast("int").alias("text_part"), "text")
+                       (F.coalesce(F.xxhash64("text"), F.lit(0)) % (1 << 15)).cast("int").alias("text_part"), "text")
     starts = _later_windows(rows, window).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_part").alias("of_part")).agg(
         F.collect_list("start").alias("starts"))
 
