@@ -102,4 +102,4 @@ def contains_any(text: Column, words: list[str]) -> Column:
 def parse_count(text) -> Column:
     """An integer from a text count: spaces trimmed, ``.`` thousands separators removed; else NULL."""
     s = F.regexp_replace(F.trim(_c(text)), r"\.", "")
-    return F.when(s.rlike(r"^[+-]?\d{1,18}$"), s.cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("bigint"))

@@ -43,7 +43,7 @@ def resolve_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str], extracted_col: str,
            update_cols: Sequence[str], keep_cols: Sequence[str], id_col: str | None = None,
-           update_tiebreak: str | None = None) -> DataFrame:
+           update_tiebreak: str | None = None, first_col: str | None = None) -> DataFrame:
     """Merge a batch of updates into a keyed table.
 
     A key on one side only keeps that side's values. On conflict the row with
@@ -51,24 +51,32 @@ def upsert(existing: DataFrame, updates: DataFrame, keys: Sequence[str], extract
     (the update wins ties; among updates the greater ``update_tiebreak``);
     ``keep_cols`` stay those of the earliest extraction (existing side first on
     ties). ``id_col`` is kept from the existing row; new keys get NULL.
+
+    A stored row's ``extracted_col`` is that of its latest update. Name in
+    ``first_col`` the column that holds its earliest extraction, else a later
+    batch can replace what an earlier extraction set; the result carries the
+    column on, so applying a batch twice changes nothing.
     """
     tb = F.col(update_tiebreak).cast("bigint") if update_tiebreak else F.lit(0).cast("bigint")
     e = existing.select(*keys, *(update_cols + [extracted_col]), *keep_cols,
                         *( [id_col] if id_col else []),
-                        F.lit(0).alias("__side"), F.lit(0).cast("bigint").alias("__tb"))
+                        F.lit(0).alias("__side"), F.lit(0).cast("bigint").alias("__tb"),
+                        F.col(first_col or extracted_col).alias("__first"))
     u = updates.select(*keys, *(update_cols + [extracted_col]), *keep_cols,
                        *([F.lit(None).cast("bigint").alias(id_col)] if id_col else []),
-                       F.lit(1).alias("__side"), tb.alias("__tb"))
+                       F.lit(1).alias("__side"), tb.alias("__tb"), F.col(extracted_col).alias("__first"))
     both = e.unionByName(u)
     latest = list(update_cols) + [extracted_col]
     aggs = [
         F.max_by(_struct(latest), _struct([extracted_col, "__side", "__tb"])).alias("__latest"),
-        F.min_by(_struct(keep_cols), _struct([extracted_col, "__side", "__tb"])).alias("__earliest"),
+        F.min_by(_struct(keep_cols), _struct(["__first", "__side", "__tb"])).alias("__earliest"),
     ]
+    if first_col:
+        aggs.append(F.min("__first").alias(first_col))
     if id_col:
         aggs.append(F.max(F.when(F.col("__side") == 0, F.col(id_col))).alias(id_col))
     out = both.groupBy(*keys).agg(*aggs)
     cols = ([F.col(id_col)] if id_col else []) + [F.col(k) for k in keys]
     cols += [F.col(f"__earliest.{c}").alias(c) for c in keep_cols]
     cols += [F.col(f"__latest.{c}").alias(c) for c in latest]
-    return out.select(*cols)
+    return out.select(*cols, *([first_col] if first_col else []))

@@ -66,7 +66,7 @@ def page_lines(pages: DataFrame) -> DataFrame:
     return lines.select(
         "doc_id", "page_no", (F.col("pos") + 1).alias("line_no"), "line",
         F.when(is_record & (name != ""), name).alias("name"),
-        F.when(is_record & (name != ""), count.cast("decimal(38,0)")).alias("count"))
+        F.when(is_record & (name != ""), count.try_cast("decimal(38,0)")).alias("count"))
 
 
 def _not_in_upper(col: Column, words: list[str]) -> Column:
@@ -83,7 +83,7 @@ def section_lines(pages: DataFrame) -> DataFrame:
     rec = lines.where(F.col("opener").isNull() & F.col("name").isNotNull() & F.col("section").isNotNull()
                       & _not_in_upper(F.col("name"), SECTION_DROPPED) & (F.col("count") > 0))
     return rec.select("doc_id", "page_no", "line_no", F.col("section").alias("categoria"),
-                      F.col("name").alias("municipio"), F.col("count").cast("bigint").alias("quantidade"))
+                      F.col("name").alias("municipio"), F.col("count").try_cast("bigint").alias("quantidade"))
 
 
 def death_lines(pages: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def death_lines(pages: DataFrame) -> DataFrame:
     return rec.select("doc_id", "page_no", "line_no",
                       F.when(~is_kind, F.col("name")).alias("municipio"),
                       F.when(is_kind, F.col("name")).alias("tipo"),
-                      F.col("count").cast("bigint").alias("quantidade"))
+                      F.col("count").try_cast("bigint").alias("quantidade"))
 
 
 def extract_bulletins(pages: DataFrame) -> DataFrame:
@@ -607,7 +607,10 @@ def write_export(records: DataFrame, path: str, fmt: str = "json") -> None:
     if fmt == "json":
         out.select(F.col("json").alias("value")).write.mode("overwrite").text(path)
     else:
-        out.select(F.col("csv").alias("value")).write.mode("overwrite").option("header", True).text(path)
+        region = F.col("regiao") if "regiao" in records.columns else F.lit(None).cast("string")
+        values = [F.coalesce("tipo", "categoria"), F.col("municipio"), region, F.col("ano"), F.col("mes"), F.coalesce("quantidade", F.lit(0))]
+        rows = records.select(*[v.cast("string").alias(n) for v, n in zip(values, EXPORT_CSV_HEADER.split(","), strict=True)])
+        rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def export_report_job(spark: SparkSession, root: str) -> DataFrame:

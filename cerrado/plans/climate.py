@@ -53,20 +53,25 @@ SEVERITIES = ["critical", "high", "medium", "low"]
 
 # ---------------------------------------------------------------- raw tables
 
-def resolve_hourly(raw: DataFrame) -> DataFrame:
+FIRST_EXTRACTED = "_first_extracted_at"
+
+
+def resolve_hourly(raw: DataFrame, with_first: bool = False) -> DataFrame:
     """Keyed hourly table from its append-only copy: latest extraction wins the
     measures (NULLs included, ties to the greater id), the earliest keeps the
-    site columns."""
+    site columns. ``with_first`` adds the time of that earliest extraction."""
+    raw = raw.withColumn(FIRST_EXTRACTED, F.col("_extracted_at"))
     out = resolve_latest(raw, ["location_id", "timestamp"], ["_extracted_at", "id"],
-                         ["id", *HOURLY_MEASURE_COLS, "_extracted_at"], HOURLY_SITE_COLS)
-    return out.select(*HOURLY_RAW_COLUMNS)
+                         ["id", *HOURLY_MEASURE_COLS, "_extracted_at"], [*HOURLY_SITE_COLS, FIRST_EXTRACTED])
+    return out.select(*HOURLY_RAW_COLUMNS, *([FIRST_EXTRACTED] if with_first else []))
 
 
-def resolve_daily(raw: DataFrame) -> DataFrame:
+def resolve_daily(raw: DataFrame, with_first: bool = False) -> DataFrame:
     """Keyed daily table from its append-only copy (same rule as hourly)."""
+    raw = raw.withColumn(FIRST_EXTRACTED, F.col("_extracted_at"))
     out = resolve_latest(raw, ["location_id", "date"], ["_extracted_at", "id"],
-                         ["id", *DAILY_MEASURE_COLS, "_extracted_at"], DAILY_SITE_COLS)
-    return out.select(*DAILY_RAW_COLUMNS)
+                         ["id", *DAILY_MEASURE_COLS, "_extracted_at"], [*DAILY_SITE_COLS, FIRST_EXTRACTED])
+    return out.select(*DAILY_RAW_COLUMNS, *([FIRST_EXTRACTED] if with_first else []))
 
 
 # ------------------------------------------------------------------- staging
@@ -275,7 +280,7 @@ def collect_updates(resolved: DataFrame, flattened: DataFrame, responses: DataFr
     updates = flattened.join(responses.select("response_id", F.col("requested_at").alias("_extracted_at")),
                              "response_id")
     merged = upsert(resolved, updates, ["location_id", key], "_extracted_at", measure_cols, site_cols,
-                    id_col="id", update_tiebreak="response_id")
+                    id_col="id", update_tiebreak="response_id", first_col=FIRST_EXTRACTED)
     return merged.select(*columns)
 
 
@@ -287,10 +292,10 @@ def climate_collect_job(spark: SparkSession, root: str, out: str | None = None)
     inputs are never overwritten, so a re-run after a stop repeats no effect.
     """
     responses = read_table(spark, root, "forecast_payloads")
-    hourly = collect_updates(upsert_hourly_job(spark, root), payloads.flatten_hourly(responses), responses,
+    hourly = collect_updates(resolve_hourly(read_table(spark, root, "weather_hourly"), with_first=True), payloads.flatten_hourly(responses), responses,
                              "timestamp", HOURLY_MEASURE_COLS, HOURLY_SITE_COLS, HOURLY_RAW_COLUMNS)
     if out:
-        daily = collect_updates(upsert_daily_job(spark, root), payloads.flatten_daily(responses), responses,
+        daily = collect_updates(resolve_daily(read_table(spark, root, "weather_daily"), with_first=True), payloads.flatten_daily(responses), responses,
                                 "date", DAILY_MEASURE_COLS, DAILY_SITE_COLS, DAILY_RAW_COLUMNS)
         hourly.write.mode("overwrite").parquet(f"{out}/weather_hourly")
         daily.write.mode("overwrite").parquet(f"{out}/weather_daily")

@@ -13,12 +13,15 @@ of a sort-merge join otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.operators.dimensions import apply_scd2, apply_scd3, date_dimension
 from cerrado.operators.keys import assign_keys
+from cerrado.session import work_path
 from cerrado.sources.tables import read_table
 
 CALENDAR_START = dt.date(2021, 1, 1)
@@ -93,18 +96,54 @@ def rejected_by_reason(resolved: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("candidates")))
 
 
-def append_new_facts(existing: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Facts not yet in the table (by composite key); appending them is idempotent."""
-    return loaded.join(existing.select(*FACT_KEYS), FACT_KEYS, "left_anti")
+def append_new_facts(existing: DataFrame, loaded: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """Facts not yet in the table; appending them is idempotent.
+
+    With ``products`` a sale counts as stored under any version of its product,
+    so a late product change does not bring old sales in again.
+    """
+    if products is None:
+        return loaded.join(existing.select(*FACT_KEYS), FACT_KEYS, "left_anti")
+    versions = products.select("sk_produto", "id_produto")
+    held = existing.join(versions, "sk_produto").select("id_produto", *FACT_KEYS[1:]).distinct()
+    return loaded.join(versions, "sk_produto").join(held, ["id_produto", *FACT_KEYS[1:]], "left_anti").select(*loaded.columns)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by an earlier load, or None if there was none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def keep_keys(members: DataFrame, stored: DataFrame | None, natural: list[str], key: str) -> DataFrame:
+    """Dimension members under the surrogate keys of earlier loads; only new members get new keys, after the largest."""
+    if stored is None:
+        return members
+    held = stored.select(*natural, key)
+    known = members.drop(key).join(held, natural)
+    top = held.agg(F.max(key)).first()[0] or 0
+    new = assign_keys(members.drop(key).join(held, natural, "left_anti"), natural, key, start=top + 1)
+    return known.select(*members.columns).union(new.select(*members.columns))
 
 
 class Warehouse:
-    """The four dimensions, the calendar and the fact table built from the source feeds."""
+    """The four dimensions, the calendar and the fact table built from the source feeds.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.products = product_dimension(read_table(spark, root, "product_changes"))
-        self.channels = channel_dimension(read_table(spark, root, "channel_changes"))
-        self.customers = customer_dimension(read_table(spark, root, "buyer_accounts"))
+    ``stored`` names the folder of an earlier load, whose surrogate keys stay valid.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stored: str | None = None):
+        def keyed(members: DataFrame, name: str, natural: list[str], key: str) -> DataFrame:
+            return keep_keys(members, read_stored(spark, os.path.join(stored, name)) if stored else None, natural, key)
+
+        self.products = keyed(product_dimension(read_table(spark, root, "product_changes")), "dim_produto",
+                              ["id_produto", "data_inicio"], "sk_produto")
+        self.channels = keyed(channel_dimension(read_table(spark, root, "channel_changes")), "dim_canal", ["id_canal"], "sk_canal")
+        self.customers = keyed(customer_dimension(read_table(spark, root, "buyer_accounts")), "dim_cliente", ["id_cliente"], "sk_cliente")
         self.dates = calendar(spark)
         self.resolved = resolve_candidates(read_table(spark, root, "sale_candidates"), self.products,
                                            self.customers, self.channels, self.dates)
@@ -119,20 +158,23 @@ class Warehouse:
         return (self.facts.join(p, "sk_produto").join(cu, "sk_cliente").join(ch, "sk_canal").join(d, "sk_data"))
 
     def write(self, out: str) -> None:
-        """Write the dimensions and calendar, and append only new fact keys to the fact table."""
-        import os
-        for name, df in [("dim_produto", self.products), ("dim_canal", self.channels),
-                         ("dim_cliente", self.customers), ("dim_data", self.dates)]:
-            df.write.mode("overwrite").parquet(os.path.join(out, name))
-        fact_path = os.path.join(out, "fato_venda")
+        """Write the dimensions and calendar, and append only new sales to the fact table.
+
+        To load into a folder again, create the warehouse with ``stored=out``.
+        """
         spark = self.facts.sparkSession
-        try:
-            existing = spark.read.parquet(fact_path)
-        except Exception:
-            existing = self.facts.limit(0)
-        new = append_new_facts(existing, self.facts)
-        new.write.mode("append").parquet(fact_path)
-        rejected_by_reason(self.resolved).write.mode("overwrite").parquet(os.path.join(out, "rejected_candidates"))
+        fact_path = os.path.join(out, "fato_venda")
+        existing = read_stored(spark, fact_path)
+        new = self.facts if existing is None else append_new_facts(existing, self.facts, self.products)
+        tables = {"dim_produto": self.products, "dim_canal": self.channels, "dim_cliente": self.customers,
+                  "dim_data": self.dates, "rejected_candidates": rejected_by_reason(self.resolved), "fato_venda": new}
+        # The dimensions read those of the earlier load, so everything is computed before a table is replaced.
+        ready = work_path(spark, "warehouse-load")
+        for name, rows in tables.items():
+            rows.write.parquet(os.path.join(ready, name))
+        for name in tables:
+            rows = spark.read.parquet(os.path.join(ready, name))
+            rows.write.mode("append" if name == "fato_venda" else "overwrite").parquet(os.path.join(out, name))
 
 
 # ------------------------------------------------------------------ reports

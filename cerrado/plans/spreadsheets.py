@@ -42,7 +42,7 @@ def unpivot_months(sheets: DataFrame, meta: DataFrame | None = None) -> DataFram
     cells = body.select(*keys, "row_no", "names", "sub",
                         F.trim(F.get(F.col("cells"), 0)).alias("municipio"),
                         F.trim(F.get(F.col("cells"), 1)).alias("tipo"),
-                        F.posexplode(F.slice(F.col("cells"), 3, 10_000)).alias("j", "value"))
+                        F.posexplode(F.slice(F.col("cells"), 3, F.greatest(F.size("cells"), F.lit(1)))).alias("j", "value"))
     idx = F.col("j") + 2
     mes = F.coalesce(_month_of(F.get(F.col("sub"), idx), exact=True), _month_of(F.get(F.col("names"), idx), exact=False))
     qty = F.trim(F.col("value")).try_cast("double").try_cast("bigint")

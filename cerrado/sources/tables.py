@@ -28,15 +28,3 @@ def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Load a typed seed table from a CSV file with a header row."""
     return spark.read.schema(schema).option("header", True).csv(path)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy parsing when the scan yields fewer tasks.
-
-    A large table already arrives in many splits and is returned unchanged (no
-    shuffle); a table stored as a few large row groups would otherwise be
-    parsed by a few tasks while the other cores idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
