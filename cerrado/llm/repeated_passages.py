@@ -114,7 +114,9 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
                 order = np.lexsort((place, ids, other, one))
                 one, other, ids, place = (x[order] for x in (one, other, ids, place))
                 later, again = _after_first(one, other, ids, place, None)[:2]
-                one = np.where(later, mix(place.view(np.uint64) + ids.view(np.uint64)), one)
+                # The others are known already; they only need a short key that spreads them over the tasks.
+                one = np.where(later, mix(place.view(np.uint64) + ids.view(np.uint64)) & np.uint64(0xFFFF), one)
+                other = np.where(later, np.uint64(0), other)
                 kept = ~again
                 yield pa.record_batch([pa.array(x[kept]) for x in (one.view(np.int64), other.view(np.int64), ids, place, later)],
                                       ["one", "other", "doc_id", "place", "later"])
