@@ -99,6 +99,18 @@ def contains_any(text: Column, words: list[str]) -> Column:
     return cond
 
 
+def is_json_object(text) -> Column:
+    """Whether the whole text is one JSON object; the types of its values don't matter.
+
+    A parser may stop after the first value, so the text is read as the first
+    of two list items: whatever follows the object then breaks the list.
+    """
+    t = _c(text)
+    items = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(t.rlike(r"^\s*\{") & (F.size(items) == 2), F.lit(False))
+
+
 def parse_count(text) -> Column:
     """An integer from a text count: spaces trimmed, ``.`` thousands separators removed; else NULL."""
     s = F.regexp_replace(F.trim(_c(text)), r"\.", "")

@@ -11,16 +11,15 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
                 partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
     """Publish ``df`` as a temporary view or as a fully rebuilt Parquet table at ``path``.
 
-    A table is shuffled on its partition columns (one task per partition value
-    writes its files) and sorted within partitions by ``cluster_by``, so files
-    are clustered for min/max skipping.
+    Tasks take ranges of the partition and cluster columns, so that a large
+    partition value is written by several tasks and files are clustered for
+    min/max skipping.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
         return
-    out = df.repartition(*partition_by) if partition_by else df
-    if cluster_by:
-        out = out.sortWithinPartitions(*cluster_by)
+    order = [*partition_by, *cluster_by]
+    out = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cerrado.functions import text as tx
 from cerrado.operators.quality import ntz_literal
-from cerrado.sources.tables import read_table
+from cerrado.sources.tables import read_stored, read_table
 
 # Names dropped from page-1 sections and from page-2 lines (compared ignoring case).
 SECTION_DROPPED = ["TOTAL", "SUBTOTAL", "ESTADO", "SC", "SANTA CATARINA"]
@@ -40,6 +40,7 @@ BLOCKED_PLACE_TERMS = [
     "VIOLENTO", "VIOLENTA", "INDICADOR", "NÚMERO", "NUMERO",
 ]
 
+HOMICIDE_SERIES_PAGE = 4    # from this page on, series count homicides per municipality
 CATEGORIES = ["roubo", "furto", "mortes_violentas", "homicidio", "violencia_domestica"]
 RECORD_COLUMNS = ["doc_id", "page_no", "line_no", "categoria", "ano", "mes", "municipio", "tipo", "quantidade",
                   "fonte"]
@@ -123,20 +124,37 @@ def skip_loaded_periods(periods: DataFrame, loaded: DataFrame) -> DataFrame:
     """Bulletin files whose period has no stored rows yet.
 
     A stored row of the same year counts when the file's month is unknown or
-    equal to the stored month.
+    equal to the stored month. A file without a year is a period of its own,
+    known by its address.
     """
     stored = loaded.select(F.col("ano").alias("__ano"), F.col("mes").alias("__mes")).distinct()
     cond = (F.col("ano") == F.col("__ano")) & (F.col("mes").isNull() | (F.col("mes") == F.col("__mes")))
-    return periods.join(stored, cond, "left_anti")
+    undated = loaded.where(F.col("ano").isNull()).select(F.col("fonte").alias("url")).distinct()
+    return (periods.where(F.col("ano").isNotNull()).join(stored, cond, "left_anti")
+            .unionByName(periods.where(F.col("ano").isNull()).join(undated, "url", "left_anti")))
+
+
+def unreadable_files(pages: DataFrame) -> DataFrame:
+    """``doc_id`` of the files with a count, on a page that is read line by line, too large to be one."""
+    lines = page_lines(pages.where(F.col("page_no").isin(1, 2)))
+    return lines.where(F.col("name").isNotNull() & F.col("count").try_cast("bigint").isNull()).select("doc_id").distinct()
 
 
 def bulletin_audit(pages: DataFrame, run_started: dt.datetime | None = None,
-                   run_finished: dt.datetime | None = None) -> DataFrame:
-    """One audit row per bulletin file: source, year, status and inserted / skipped record counts."""
-    inserted = extract_bulletins(pages).groupBy("doc_id").agg(F.count(F.lit(1)).alias("ins"))
+                   run_finished: dt.datetime | None = None, stored: DataFrame | None = None,
+                   failed: DataFrame | None = None) -> DataFrame:
+    """One audit row per bulletin file: source, year, status and inserted / skipped record counts.
+
+    ``stored`` are the records that the run has added, by default all that
+    ``extract_bulletins`` gives; files in ``failed`` get the status ``erro``.
+    """
+    inserted = (extract_bulletins(pages) if stored is None else stored).groupBy("doc_id").agg(F.count(F.lit(1)).alias("ins"))
     found = (section_lines(pages).select("doc_id").unionByName(death_lines(pages).select("doc_id"))
              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("found")))
     blank = pages.groupBy("doc_id").agg(F.bool_and(F.col("text").rlike(r"^\s*$")).alias("all_blank"))
+    if failed is not None:
+        blank = blank.join(failed.withColumn("failed", F.lit(True)), "doc_id", "left").select(
+            "doc_id", (F.col("all_blank") | F.coalesce("failed", F.lit(False))).alias("all_blank"))
     periods = bulletin_periods(pages)
     a = (periods.join(blank, "doc_id", "left").join(inserted, "doc_id", "left").join(found, "doc_id", "left")
          .select("doc_id", "url", "ano", "all_blank", F.coalesce("ins", F.lit(0)).alias("ins"),
@@ -165,6 +183,27 @@ def append_records(records: DataFrame, path: str, run_ts: dt.datetime) -> None:
      .write.mode("append").parquet(path))
 
 
+def load_bulletins(pages: DataFrame, out: str, started: dt.datetime) -> DataFrame:
+    """Add new bulletin files to the tables stored under ``out``; returns the run's audit rows.
+
+    ``ocorrencias`` holds the records of all runs, ``historico`` one audit row
+    for each file and run. Periods with stored records are skipped before
+    anything is extracted. A file with an unreadable count is marked ``erro``
+    and adds nothing, while the others load. A run that stopped half-way is
+    repeated with a new ``started`` and adds only what is missing.
+    """
+    spark = pages.sparkSession
+    records_path, audit_path = f"{out}/ocorrencias", f"{out}/historico"
+    loaded, periods, failed = read_stored(spark, records_path), bulletin_periods(pages), unreadable_files(pages)
+    if loaded is not None:
+        periods = skip_loaded_periods(periods, loaded)
+    new = pages.join(periods.select("doc_id"), "doc_id", "left_semi").join(failed, "doc_id", "left_anti")
+    append_records(extract_bulletins(new), records_path, started)
+    added = spark.read.parquet(records_path).where(F.col("data_coleta") == ntz_literal(started))
+    append_audit(bulletin_audit(pages, started, stored=added, failed=failed), audit_path)
+    return spark.read.parquet(audit_path).where(F.col("data_hora_inicio") == ntz_literal(started))
+
+
 def run_summary(audit: DataFrame) -> DataFrame:
     return audit.agg(F.count(F.lit(1)).alias("total_execucoes"),
                      F.count_if(F.col("status") == "sucesso").alias("sucesso"),
@@ -316,10 +355,11 @@ def validate_places(candidates: DataFrame, gazetteer: DataFrame, name_col: str =
     """Candidates of 3+ characters with a letter, holding no blocked term and containing a known place.
 
     The containment test against the gazetteer is exact but runs as an equi-join:
-    each candidate emits its substrings of the lengths that occur in the
+    each distinct name emits its substrings of the lengths that occur in the
     gazetteer (a handful of distinct lengths, bounded by the longest name),
-    which are joined to the gazetteer on equality. No candidate is paired with
-    every gazetteer entry, and nothing is collected to the driver.
+    which are joined to the gazetteer on equality. Names are few next to the
+    lines that repeat them, so little is shuffled; the valid names are then
+    joined back to the candidates.
     """
     up = F.upper(F.trim(F.col(name_col)))
     cand = candidates.withColumn("__up", up)
@@ -328,14 +368,13 @@ def validate_places(candidates: DataFrame, gazetteer: DataFrame, name_col: str =
     places = gazetteer.select("place").where(F.length("place") > 0).distinct()
     # The distinct name lengths (a short array) arrive as a scalar subquery, evaluated once.
     lengths = places.select(F.array_sort(F.collect_set(F.length("place")))).scalar()
-    cand = cand.withColumn("__cid", F.monotonically_increasing_id())
     up_len = F.length("__up")
     subs = F.flatten(F.transform(F.col("__lens"), lambda n: F.transform(
         F.sequence(F.lit(1), F.greatest(up_len - n + 1, F.lit(1))), lambda s: F.substr(F.col("__up"), s, n))))
-    pieces = (cand.withColumn("__lens", lengths)
-              .select("__cid", F.explode(subs).alias("place")).distinct())
-    hits = pieces.join(places, "place", "left_semi").select("__cid").distinct()
-    return cand.join(hits, "__cid", "left_semi").drop("__cid", "__up")
+    pieces = (cand.select("__up").distinct().withColumn("__lens", lengths)
+              .select("__up", F.explode(F.array_distinct(subs)).alias("place")))
+    hits = pieces.join(places, "place", "left_semi").select("__up").distinct()
+    return cand.join(hits, "__up", "left_semi").drop("__up")
 
 
 def _series_lines(pages: DataFrame, min_page: int) -> DataFrame:
@@ -344,26 +383,30 @@ def _series_lines(pages: DataFrame, min_page: int) -> DataFrame:
     return lines.withColumn("line_no", F.col("pos") + 1).drop("pos")
 
 
-def multi_year_lines(pages: DataFrame, category: str = "roubo", min_page: int = 3) -> DataFrame:
+def multi_year_lines(pages: DataFrame, min_page: int = 3) -> DataFrame:
     """Series-page lines ``NAME n1 n2 …`` of valid places: the first five numbers are the
-    counts of bulletin year − 4 … year; counts in 1..10,000 are kept."""
+    counts of bulletin year − 4 … year; counts in 1..10,000 are kept.
+
+    The series up to page 3 count robberies, those after it homicides.
+    """
+    category = F.when(F.col("page_no") < HOMICIDE_SERIES_PAGE, "roubo").otherwise("homicidio")
     periods = bulletin_periods(pages).select("doc_id", "ano")
     lines = _series_lines(pages, min_page)
     pattern = r"^([\p{L} ]+?) +(\d.*)$"
     lines = lines.where((F.length(F.trim("line")) >= 5) & F.col("line").rlike(pattern))
     lines = lines.select("doc_id", "page_no", "line_no",
                          F.trim(F.regexp_extract("line", pattern, 1)).alias("name"),
-                         F.slice(F.regexp_extract_all("line", F.lit(r"(\d+)"), 1), 1, 5).alias("nums"))
+                         F.slice(F.regexp_extract_all("line", F.lit(r"(\d{1,3}(?:\.\d{3})+|\d+)"), 1), 1, 5).alias("nums"))
     valid = validate_places(lines, known_places(pages))
     ex = valid.join(periods, "doc_id").select(
         "doc_id", "page_no", "line_no", "name", "ano", F.posexplode("nums").alias("i", "n"))
-    ex = ex.withColumn("q", F.col("n").cast("decimal(38,0)"))
+    ex = ex.withColumn("q", tx.parse_count("n"))
     return ex.where(F.col("q").between(1, 10000) & F.col("ano").isNotNull()).select(
-        "doc_id", "page_no", "line_no", F.lit(category).alias("categoria"), F.col("name").alias("municipio"),
+        "doc_id", "page_no", "line_no", category.alias("categoria"), F.col("name").alias("municipio"),
         (F.col("ano") - 4 + F.col("i")).cast("int").alias("ano"), F.col("q").cast("bigint").alias("quantidade"))
 
 
-def municipal_homicide_lines(pages: DataFrame, min_page: int = 4) -> DataFrame:
+def municipal_homicide_lines(pages: DataFrame, min_page: int = HOMICIDE_SERIES_PAGE) -> DataFrame:
     """Later-page lines ``NAME n1 … n5`` after OCR digit repair; five years each, zeros kept."""
     periods = bulletin_periods(pages).select("doc_id", "ano")
     pattern = r"^([\p{L}'\- ]+?) +([0-9O) ]+)$"
@@ -378,7 +421,7 @@ def municipal_homicide_lines(pages: DataFrame, min_page: int = 4) -> DataFrame:
     return ex.where(F.col("ano").isNotNull()).select(
         "doc_id", "page_no", "line_no", F.lit("homicidio").alias("categoria"), F.col("name").alias("municipio"),
         (F.col("ano") - 4 + F.col("i")).cast("int").alias("ano"),
-        F.col("n").cast("decimal(38,0)").cast("bigint").alias("quantidade"))
+        F.col("n").try_cast("bigint").alias("quantidade"))
 
 
 # ------------------------------------------------------------------ reports
@@ -640,7 +683,8 @@ def extract_by_profile(pages: DataFrame, cells: DataFrame, profile: str) -> Data
 
     ``tables``: page 1 state totals, page 2 violent deaths, homicide tables on any page;
     ``headers``: page 1 robbery/theft by table header, page 2 deaths by header;
-    ``lines``: page 1 sections, page 2 death lines; ``multi_year``: series pages.
+    ``lines``: page 1 sections, page 2 death lines; ``multi_year``: robbery series, then
+    homicide series from the page they start on.
     """
     table_item = F.col("table_no") * 10000 + F.col("row_no")
     if profile == "tables":
@@ -655,7 +699,8 @@ def extract_by_profile(pages: DataFrame, cells: DataFrame, profile: str) -> Data
     elif profile == "lines":
         parts = [_common(section_lines(pages)), _common(death_lines(pages), F.lit("mortes_violentas"))]
     elif profile == "multi_year":
-        parts = [_common(multi_year_lines(pages)), _common(municipal_homicide_lines(pages))]
+        robberies = pages.where(F.col("page_no") < HOMICIDE_SERIES_PAGE)
+        parts = [_common(multi_year_lines(robberies)), _common(municipal_homicide_lines(pages))]
     else:
         raise ValueError(f"unknown profile {profile!r}")
     out = parts[0]

@@ -199,11 +199,11 @@ def derive_alerts(facts: DataFrame) -> DataFrame:
 def write_fact_mart(facts: DataFrame, path: str) -> None:
     """Publish the mart fully rebuilt: partitioned by month, files sorted by site.
 
-    The shuffle on ``year_month`` puts each month in its own task, and sorting
-    within partitions by site clusters every file for site lookups (Parquet
+    Tasks take ranges of month and site, so a month is written by as many
+    tasks as its size asks for, and every file holds few sites (Parquet
     min/max statistics then skip files).
     """
-    (facts.repartition("year_month").sortWithinPartitions("location_id", "date")
+    (facts.repartitionByRange("year_month", "location_id").sortWithinPartitions("year_month", "location_id", "date")
      .write.mode("overwrite").option("overwriteSchema", "true")
      .partitionBy("year_month").parquet(path))
 

@@ -15,14 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.operators.dimensions import apply_scd2, apply_scd3, date_dimension
 from cerrado.operators.keys import assign_keys
 from cerrado.session import work_path
-from cerrado.sources.tables import read_table
+from cerrado.sources.tables import read_stored, read_table
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_END = dt.date(2031, 12, 31)
@@ -109,16 +108,6 @@ def append_new_facts(existing: DataFrame, loaded: DataFrame, products: DataFrame
     return loaded.join(versions, "sk_produto").join(held, ["id_produto", *FACT_KEYS[1:]], "left_anti").select(*loaded.columns)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table written by an earlier load, or None if there was none; any other failure is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def keep_keys(members: DataFrame, stored: DataFrame | None, natural: list[str], key: str) -> DataFrame:
     """Dimension members under the surrogate keys of earlier loads; only new members get new keys, after the largest."""
     if stored is None:

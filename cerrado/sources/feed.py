@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cerrado.functions.text import is_json_object
+
 COMMON_FIELDS = ["id", "dataset_id", "resource_id", "granularidade", "ano", "mes", "mes_ano", "uf", "uf_nome",
                  "tipo_crime", "vitimas", "ocorrencias", "data_extracao"]
 INDICATOR_FIELDS = ["homicidio_doloso", "lesao_corp_morte", "latrocinio", "roubo_veiculo", "roubo_carga",
@@ -14,8 +16,7 @@ INDICATOR_FIELDS = ["homicidio_doloso", "lesao_corp_morte", "latrocinio", "roubo
 MUNICIPALITY_FIELDS = ["codigo_municipio", "municipio", "regiao"]
 MESSAGE_FIELDS = COMMON_FIELDS + INDICATOR_FIELDS + MUNICIPALITY_FIELDS
 
-CORRUPT = "_corrupt_record"
-MESSAGE_SCHEMA = ", ".join(f"{f} string" for f in MESSAGE_FIELDS) + f", {CORRUPT} string"
+MESSAGE_SCHEMA = ", ".join(f"{f} string" for f in MESSAGE_FIELDS)
 POSITION = ["topic", "partition", "offset"]
 
 # Broker record layout, as a Kafka source or a stored copy of one delivers it.
@@ -39,10 +40,8 @@ def parse_messages(records: DataFrame) -> DataFrame:
     and not NULL; fields are read as strings exactly as sent.
     """
     raw = decoded_value(F.col("value"))
-    parsed = F.from_json(raw, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    out = records.withColumn("raw", raw).withColumn("msg", parsed)
-    bad_json = F.col("raw").isNull() | F.col("msg").isNull() | F.col(f"msg.{CORRUPT}").isNotNull()
-    reason = F.when(bad_json, "invalid_json").when(F.col("msg.id").isNull(), "missing_id")
+    out = records.withColumn("raw", raw).withColumn("msg", F.from_json(raw, MESSAGE_SCHEMA))
+    reason = F.when(~is_json_object("raw"), "invalid_json").when(F.col("msg.id").isNull(), "missing_id")
     return out.withColumn("reject_reason", reason)
 
 

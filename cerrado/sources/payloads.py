@@ -2,10 +2,11 @@
 
 A response body holds scalar site metadata plus ``hourly`` and ``daily``
 objects of parallel arrays. The body is parsed once with ``from_json`` against
-a fixed schema (numbers land directly in their decimal types, so values stay
-exact); malformed bodies are caught in a corrupt-record column. Flattening is a
+a fixed schema (measures are kept as written until they are cast to their exact
+types); bodies that are not one JSON object are left out. Flattening is a
 ``posexplode`` of the time array with ``get(array, pos)`` for every measure, so
-a missing or short measure array yields NULLs instead of failing the row.
+a missing or short measure array yields NULLs instead of failing the row, and a
+value that does not fit its type is NULL alone.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cerrado.functions.text import is_json_object
+
 # Hourly measures in payload order, with their stored types.
 HOURLY_MEASURES = [
     ("temperature_2m", "decimal(5,2)"),
@@ -38,27 +41,23 @@ DAILY_MEASURES = [
     ("uv_index_max", "decimal(4,2)"),
 ]
 
-CORRUPT = "_corrupt_record"
-
 
 def _arrays(measures) -> str:
-    return ", ".join(f"{name}: array<{typ}>" for name, typ in measures)
+    return ", ".join(f"{name}: array<string>" for name, _ in measures)
 
 
 PAYLOAD_SCHEMA = (
     "latitude decimal(9,6), longitude decimal(9,6), elevation decimal(7,2), "
     "timezone string, utc_offset_seconds int, "
     f"hourly struct<time: array<string>, {_arrays(HOURLY_MEASURES)}>, "
-    f"daily struct<time: array<string>, {_arrays(DAILY_MEASURES)}>, "
-    f"{CORRUPT} string"
+    f"daily struct<time: array<string>, {_arrays(DAILY_MEASURES)}>"
 )
 
 
 def parse_payloads(responses: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``payload`` (the parsed body) and ``payload_ok`` (parsed as a JSON object)."""
-    parsed = F.from_json(F.col(body_col), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    return (responses.withColumn("payload", parsed)
-            .withColumn("payload_ok", F.col("payload").isNotNull() & F.col(f"payload.{CORRUPT}").isNull()))
+    return (responses.withColumn("payload", F.from_json(F.col(body_col), PAYLOAD_SCHEMA))
+            .withColumn("payload_ok", is_json_object(body_col)))
 
 
 def local_to_utc(local_text: Column, offset_seconds: Column) -> Column:
@@ -70,6 +69,12 @@ def local_to_utc(local_text: Column, offset_seconds: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(as_utc) - F.coalesce(offset_seconds, F.lit(0)).cast("bigint"))
 
 
+def _measure(array: str, typ: str) -> Column:
+    """The value at ``pos`` in its stored type; NULL where it is missing or does not fit."""
+    value = F.get(F.col(array), F.col("pos"))
+    return value.try_cast("decimal(38,9)").try_cast(typ)
+
+
 def _successful(responses: DataFrame) -> DataFrame:
     return parse_payloads(responses).where((F.col("status_code") == 200) & F.col("payload_ok"))
 
@@ -86,7 +91,7 @@ def flatten_hourly(responses: DataFrame) -> DataFrame:
         F.col(f"{p}.latitude").alias("latitude"), F.col(f"{p}.longitude").alias("longitude"),
         F.col(f"{p}.elevation").alias("elevation"), F.col(f"{p}.timezone").alias("timezone"),
     ]
-    cols += [F.get(F.col(f"{p}.hourly.{m}"), F.col("pos")).cast(t).alias(m) for m, t in HOURLY_MEASURES]
+    cols += [_measure(f"{p}.hourly.{m}", t).alias(m) for m, t in HOURLY_MEASURES]
     return exploded.select(*cols)
 
 
@@ -103,8 +108,9 @@ def flatten_daily(responses: DataFrame) -> DataFrame:
         F.col(f"{p}.latitude").alias("latitude"), F.col(f"{p}.longitude").alias("longitude"),
     ]
     for m, t in DAILY_MEASURES:
-        v = F.get(F.col(f"{p}.daily.{m}"), F.col("pos"))
-        cols.append(local_to_utc(v, off).alias(m) if t == "string" else v.cast(t).alias(m))
+        array = f"{p}.daily.{m}"
+        value = local_to_utc(F.get(F.col(array), F.col("pos")), off) if t == "string" else _measure(array, t)
+        cols.append(value.alias(m))
     return exploded.select(*cols)
 
 
@@ -112,9 +118,9 @@ def payload_failures(responses: DataFrame) -> DataFrame:
     """Requests that yield no readings, with a reason, so the rest of a run goes on."""
     parsed = parse_payloads(responses)
     failed = (F.col("status_code").isNull() | (F.col("status_code") != 200)
-              | F.col("body").isNull() | ~F.col("payload_ok"))
+              | ~F.col("payload_ok"))
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-              .when(F.col("body").isNotNull() & ~F.col("payload_ok"), F.lit("invalid_json"))
-              .otherwise(F.concat(F.lit("http_"), F.col("status_code").cast("string"))))
+              .when(~F.col("payload_ok"), F.lit("invalid_json"))
+              .otherwise(F.concat(F.lit("http_"), F.coalesce(F.col("status_code").cast("string"), F.lit("")))))
     return parsed.where(failed).select("response_id", "location_id", "requested_at", "status_code",
                                        reason.alias("reason"))

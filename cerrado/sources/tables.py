@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by an earlier load, or None if there was none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_seed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Load a typed seed table from a CSV file with a header row."""
     return spark.read.schema(schema).option("header", True).csv(path)
