@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cerrado.llm.wordhash import Words, slices, split
 
 TILE = 5
 COVERAGE = 0.6
 BLOCK_BYTES = 16 << 20
-MATCHES = "doc_id bigint, item_id bigint, n_tiles int, matched_words int, item_words int, coverage double"
+MATCHES = "doc_id bigint, text_key bigint, item_id bigint, n_tiles int, matched_words int, item_words int, coverage double"
 
 
 def normal_words(texts: pa.Array) -> Words:
@@ -85,7 +86,8 @@ class _Items:
         self.hint = np.zeros(1 << 20, bool)
         self.hint[(self.seeds & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
 
-    def matches(self, doc_ids: list[int | None], words: Words, coverage: float) -> Iterator[tuple]:
+    def matches(self, words: Words, coverage: float) -> Iterator[tuple]:
+        """The place of each text that repeats an item, and the item with the extent of the match."""
         grams = words.grams(self.tile)
         hit = np.flatnonzero(self.hint[(grams & np.uint64((1 << 20) - 1)).astype(np.int64)])
         low, high = (np.searchsorted(self.seeds, grams[hit], side) for side in ("left", "right"))
@@ -104,7 +106,7 @@ class _Items:
             found = tiles(seeds, self.tile)
             matched = sum(length for _, _, length in found)
             if matched >= coverage * n:
-                yield doc_ids[d], self.ids[item], len(found), matched, n, matched / n
+                yield d, self.ids[item], len(found), matched, n, matched / n
 
 
 def _blocks(items: DataFrame, limit: int) -> Iterator[tuple[list[int], list[str | None]]]:
@@ -120,20 +122,10 @@ def _blocks(items: DataFrame, limit: int) -> Iterator[tuple[list[int], list[str
         yield ids, texts
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile: int = TILE,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pairs of a document (``doc_id, text``) and a benchmark item (``item_id, text``) it repeats.
-
-    A pair is returned when tiles of at least ``tile`` words cover ``coverage``
-    of the item's words: ``doc_id, item_id, n_tiles, matched_words, item_words,
-    coverage``. Clean documents have no row. The benchmark is the query set: it
-    goes to the tasks in blocks of ``block_bytes``, each run against all
-    documents, which are never shuffled. Null and empty texts match nothing,
-    nor do items with fewer than ``tile`` words; repeated rows are reported
-    each; other columns are ignored.
-    """
+def _leaks(docs: DataFrame, items: DataFrame, coverage: float, tile: int, block_bytes: int) -> DataFrame:
+    """The leaks, with ``text_key``, which tells apart documents that share a ``doc_id`` or have none."""
     spark = docs.sparkSession
-    rows = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     found = spark.createDataFrame([], MATCHES)
     for ids, texts in _blocks(items, block_bytes):
         block = spark.sparkContext.broadcast((ids, texts))
@@ -142,17 +134,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, ti
             index = _Items(*block.value, tile)
             for batch in batches:
                 for part in slices(batch, "text"):
-                    rows = list(index.matches(part["doc_id"].to_pylist(), normal_words(part["text"]), coverage))
-                    columns = list(zip(*rows, strict=True)) or [[]] * 6
-                    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          ["doc_id", "item_id", "n_tiles", "matched_words", "item_words", "coverage"])
+                    rows = list(index.matches(normal_words(part["text"]), coverage))
+                    place, *columns = list(zip(*rows, strict=True)) or [[]] * 6
+                    place = pa.array(place, pa.int64())
+                    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]
+                    yield pa.record_batch([part["doc_id"].take(place).cast(pa.int64()), part["text_key"].take(place),
+                                           *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
+                                          ["doc_id", "text_key", "item_id", "n_tiles", "matched_words", "item_words", "coverage"])
 
         found = found.unionByName(rows.mapInArrow(scan, MATCHES))
     return found
 
 
+def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile: int = TILE,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Pairs of a document (``doc_id, text``) and a benchmark item (``item_id, text``) it repeats.
+
+    A pair is returned when tiles of at least ``tile`` words cover ``coverage``
+    of the item's words: ``doc_id, item_id, n_tiles, matched_words, item_words,
+    coverage``. Clean documents have no row. The benchmark is the query set: it
+    goes to the tasks in blocks of ``block_bytes``, each run against all
+    documents, which are never shuffled. Null and empty texts match nothing,
+    nor do items with fewer than ``tile`` words; repeated rows are reported
+    each; other columns are ignored.
+    """
+    return _leaks(docs, items, coverage, tile, block_bytes).drop("text_key")
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, items, coverage).selectExpr("doc_id AS leaked_id").distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    leaked = _leaks(docs, items, coverage, TILE, BLOCK_BYTES).selectExpr("doc_id AS leaked_id", "text_key AS leaked_text").distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_text"])
+    return docs.join(leaked, same, "left_anti")

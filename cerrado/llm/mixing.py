@@ -93,6 +93,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
         F.max(repeats).alias("repeats"),
         F.max(F.when(partly & (2 * (F.col("taken") - repeats * F.col("size")) >= F.col("size")), place)).alias("last_place"))
     own = F.struct(_key(seed).alias("random_key"), F.col("doc_id"), _text_key().alias("text_key"))
-    times = F.col("repeats") + F.coalesce((own <= F.col("last_place")).cast("int"), F.lit(0))
-    return docs.join(cuts, docs["source"].eqNullSafe(F.col("of_source"))).withColumn(
-        "copy_no", F.explode(F.array_repeat(F.lit(1), times))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("document"), "source", own.alias("place"))
+    times = F.col("repeats") + F.coalesce((F.col("place") <= F.col("last_place")).cast("int"), F.lit(0))
+    return rows.join(cuts, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "document", F.explode(F.array_repeat(F.lit(1), times))).select("document.*")

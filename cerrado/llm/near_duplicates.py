@@ -185,20 +185,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return rows.mapInArrow(collect, "node bigint, grams binary").dropDuplicates(["node"])
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by shingle sets with at least ``percent`` % of their union in common.
-
-    Takes ``doc_id, text``; other columns are ignored. Words are runs of
-    characters other than white space, with A-Z in lower case. Returns one row
-    per input row: ``doc_id, n_shingles, component_id``, the smallest
-    ``doc_id`` that links lead to. Texts that are null or have no words are
-    linked with nothing; repeated rows are alike in their result. A null
-    ``doc_id`` takes part and gets the group's smallest id, if there is one.
-    """
+def _grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The groups, with ``text_key`` of each row and ``first_text``, that of the group's first row (null without words)."""
     sketches = stored(_sketched(docs, shingle), "sketches")
     same = ["mark_a", "mark_b", "n_shingles"]
     classes = sketches.where("n_shingles > 0").groupBy(*same).agg(
-        F.min_by(F.struct("doc_id", "text_key", "bands", "registers"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("one"))
+        F.min_by(F.struct("doc_id", "text_key", "bands", "registers"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one"))
     classes = stored(classes.select(*same, "one.*", F.xxhash64(*same).alias("node")), "classes")
 
     members = classes.select("node", F.explode("bands").alias("band"))
@@ -211,15 +203,35 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     groups = connected_components(stored(_links(nodes, percent), "links"))
 
     named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select(*[F.col(c).alias(f"of_{c}") for c in same], "component_id")
+    first = named.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("text_key"))).alias("first"))
+    named = named.join(first, "component").select(
+        *[F.col(c).alias(f"of_{c}") for c in same], F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("first_text"))
     match = (F.col("mark_a") == F.col("of_mark_a")) & (F.col("mark_b") == F.col("of_mark_b")) & (F.col("n_shingles") == F.col("of_n_shingles"))
-    return sketches.select("doc_id", *same).join(named, match, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sketches.select("doc_id", "text_key", *same).join(named, match, "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "first_text")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by shingle sets with at least ``percent`` % of their union in common.
+
+    Takes ``doc_id, text``; other columns are ignored. Words are runs of
+    characters other than white space, with A-Z in lower case. Returns one row
+    per input row: ``doc_id, n_shingles, component_id``, the smallest
+    ``doc_id`` that links lead to. Texts that are null or have no words are
+    linked with nothing; repeated rows are alike in their result. A null
+    ``doc_id`` takes part and gets the group's smallest id, if there is one.
+    """
+    return _grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``, with all columns. Repeated rows of it are dropped too."""
-    groups = near_duplicate_groups(docs, shingle, percent)
-    gone = groups.where("NOT doc_id <=> component_id").selectExpr("doc_id AS gone_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti").dropDuplicates(["doc_id", "text"])
+    """One document of each group, the one with the smallest ``doc_id``, with all columns.
+
+    Repeated rows of it are dropped too. Rows with the same ``doc_id``, or
+    none, but different texts are documents of their own.
+    """
+    groups = _grouped(docs, shingle, percent).where("first_text IS NOT NULL AND NOT (doc_id <=> component_id AND text_key = first_text)")
+    gone = groups.selectExpr("doc_id AS gone_id", "text_key AS gone_text").distinct()
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
+    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])

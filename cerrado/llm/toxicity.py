@@ -139,16 +139,19 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, sample: i
     return ToxicityModel(characters, *_telling(labelled, characters, None), curve)
 
 
-def _scorer(model: ToxicityModel, keep: list[str], evidence: bool = False):
-    shared = model
+def _read(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in parts, each with the evidence of its texts."""
+    known: dict[str, str] = {}
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield part, model.evidence(normal_words(restored_texts(part["text"], model.characters, known)))
+
 
+def _scorer(model: ToxicityModel, keep: list[str], evidence: bool = False):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
-        for batch in batches:
-            for part in slices(batch, "text"):
-                seen = shared.evidence(normal_words(restored_texts(part["text"], shared.characters, known)))
-                out = pa.array(list(seen), pa.list_(pa.float64())) if evidence else pa.array(shared.score(seen))
-                yield pa.record_batch([*[part[c] for c in keep], out], [*keep, "evidence" if evidence else "score"])
+        for part, seen in _read(model, batches):
+            out = pa.array(list(seen), pa.list_(pa.float64())) if evidence else pa.array(model.score(seen))
+            yield pa.record_batch([*[part[c] for c in keep], out], [*keep, "evidence" if evidence else "score"])
 
     return score
 
@@ -161,10 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    score, schema = _scorer(model, docs.columns), docs.schema
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in score(batches):
-            yield part.filter(pa.array(part["score"].to_numpy() < threshold)).select(schema.names)
+        for part, seen in _read(model, batches):
+            yield part.filter(pa.array(model.score(seen) < threshold))
 
-    return docs.mapInArrow(keep, schema)
+    return docs.mapInArrow(keep, docs.schema)

@@ -126,3 +126,32 @@ def test_disguised_words_and_toxicity(spark):
     assert all((scores[i] >= 0.3) == (i % 3 == 0) for i in range(90))
     assert min(scores[900], scores[901]) >= 0.3 > scores[902]
     assert toxicity.drop_toxic(docs.withColumn("x", F.lit(1)), model).columns == ["doc_id", "text", "x"]
+
+
+def test_filters_keep_other_documents_of_an_id(spark):
+    # Made-up rows: ids that are missing or given twice, and columns named like those the operators add.
+    long = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, long[0]), (2, long[0] + " end"), (2, long[1]), (None, long[0]), (None, long[2]), (None, None), (3, ""), (3, "")]
+    names = ["score", "of_source", "copy_no", "repeats", "text_key", "gone_id", "leaked_id", "place", "document", "component"]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit("clash").alias(n) for n in names])
+
+    def kept(found):
+        assert found.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+
+    assert kept(near_duplicates.drop_near_duplicates(docs)) == sorted([(1, long[0]), (2, long[1]), (None, long[2]), (None, None), (3, "")], key=str)
+    items = spark.createDataFrame([(1, long[0])], "item_id long, text string")
+    assert kept(decontamination.drop_leaks(docs, items)) == sorted([(2, long[1]), (None, long[2]), (None, None), (3, ""), (3, "")], key=str)
+    assert {t for _, t in kept(mixing.mixed_documents(docs)) if t} == {t for _, t in rows if t}
+    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert len(kept(toxicity.drop_toxic(docs, model))) == len(rows)
+    assert sharding.shard_documents(docs, 2).columns == [*docs.columns, "shard"]
+
+
+@pytest.mark.parametrize("operator", [
+    exact_duplicates.exact_duplicates, near_duplicates.near_duplicate_groups, near_duplicates.drop_near_duplicates,
+    repeated_passages.drop_repeated_passages, mixing.mix_sources, mixing.mixed_documents, sharding.shard_documents,
+    personal_data.find_personal_data])
+def test_empty_tables_give_empty_results(docs, operator):
+    assert operator(docs.limit(0)).count() == 0
