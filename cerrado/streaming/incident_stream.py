@@ -1,16 +1,13 @@
 """Structured Streaming job: broker records -> parsed messages -> three tables keyed by id.
 
 Each micro-batch is parsed against the fixed message schema, invalid messages
-go to a reject table, and the valid ones are merged by id into a new version
-of the keyed tables (the previous version plus the batch, resolved with the
-same ``max_by`` aggregation as the batch job). Versions are named by batch id
-and written with overwrite, so a replayed batch rewrites the same version
-from the same inputs and leaves the tables unchanged; the checkpoint makes a
-restart resume after the last committed batch. Write errors propagate and
-fail the batch.
-
-On plain Parquet a keyed merge is copy-on-write of the table; with a table
-format that supports ``MERGE INTO`` the same batch function can merge in place.
+go to a reject table, and the valid ones are reduced to the latest per id and
+written as the batch's own part of the keyed tables. A batch thus costs what
+it holds, however large the tables have grown. Reading the tables resolves
+the parts with the same ``max_by`` aggregation. Parts are named by batch id
+and written with overwrite, so a replayed batch leaves the tables unchanged;
+the checkpoint makes a restart resume after the last committed batch. Write
+errors propagate and fail the batch.
 """
 
 from __future__ import annotations
@@ -37,33 +34,16 @@ def empty_tables(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], cols)
 
 
-def version_path(out: str, batch_id: int) -> str:
-    return os.path.join(out, TABLES_DIR, f"batch={batch_id}")
-
-
-def previous_tables(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """The version the batch builds on: the one of the batch before it.
-
-    A batch starts only after the previous one committed, and a replayed
-    batch reads the same previous version again.
-    """
-    if batch_id == 0:
-        return empty_tables(spark)
-    return spark.read.parquet(version_path(out, batch_id - 1))
-
-
 def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Merge one micro-batch into a new version of the keyed tables."""
-    spark = batch.sparkSession
+    """Write one micro-batch's part of the keyed tables, its rejects and its row counts."""
     parsed = feed.parse_messages(batch).persist()
     try:
         valid = parsed.where(F.col("reject_reason").isNull()).select(
             "topic", "partition", "offset", "timestamp", *[F.col(f"msg.{f}").alias(f) for f in feed.MESSAGE_FIELDS])
         rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", F.col("reject_reason").alias("reason"), "raw")
-        previous = previous_tables(spark, out, batch_id)
-        merged = incidents.merge_latest(previous.unionByName(incidents.project_to_table(valid)))
-        merged.write.mode("overwrite").parquet(version_path(out, batch_id))
+        latest = incidents.merge_latest(incidents.project_to_table(valid))
+        latest.write.mode("overwrite").parquet(os.path.join(out, TABLES_DIR, f"batch={batch_id}"))
         rejects.write.mode("overwrite").parquet(os.path.join(out, REJECTS_DIR, f"batch={batch_id}"))
         metrics = parsed.agg(F.count(F.lit(1)).alias("rows"),
                              F.count_if(F.col("reject_reason").isNull()).alias("valid_rows"),
@@ -87,7 +67,8 @@ def final_tables(spark: SparkSession, out: str) -> DataFrame:
     last = batch_metrics(spark, out).agg(F.max("batch_id")).first()[0]
     if last is None:
         return empty_tables(spark).select("table_name", *feed.MESSAGE_FIELDS)
-    return spark.read.parquet(version_path(out, int(last))).select("table_name", *feed.MESSAGE_FIELDS)
+    parts = spark.read.schema(empty_tables(spark).schema.add("batch", "long")).parquet(os.path.join(out, TABLES_DIR))
+    return incidents.merge_latest(parts.where(F.col("batch") <= int(last))).select("table_name", *feed.MESSAGE_FIELDS)
 
 
 def batch_metrics(spark: SparkSession, out: str) -> DataFrame:
