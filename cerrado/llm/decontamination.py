@@ -2,10 +2,11 @@
 
 Greedy string tiling: runs of five words that a document shares with an item
 are seeds; the longest match of unmarked words is marked as a tile, again and
-again, until no match of five words is left. The share of an item's words that
-lie under tiles decides, so an item cut up and put together in another order is
-found like a verbatim copy. Words are compared in lower case without
-punctuation.
+again, until no match of five words is left. Two things make a leak: tiles that
+cover most of an item's words, so an item cut up and put together in another
+order is found like a verbatim copy, or one tile too long to arise by chance, so
+a quoted part of a long item is found too. Words are compared in lower case
+without punctuation.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from cerrado.llm.wordhash import Words, slices, split
 
 TILE = 5
 COVERAGE = 0.6
+QUOTE = 13            # so many words in a row do not agree by chance
 BLOCK_BYTES = 16 << 20
 MATCHES = "doc_id bigint, text_key bigint, item_id bigint, n_tiles int, matched_words int, item_words int, coverage double"
 
@@ -101,11 +103,12 @@ class _Items:
                 shared.setdefault((int(d), item), []).append((int(i - words.first[d]), int(self.places[k] - self.first[item])))
         for (d, item), seeds in shared.items():
             n = int(self.first[item + 1] - self.first[item])
-            if min(n, len({j for _, j in seeds}) * self.tile) < coverage * n:
+            places = len({j for _, j in seeds})
+            if min(n, places * self.tile) < coverage * n and places + self.tile - 1 < QUOTE:
                 continue
             found = tiles(seeds, self.tile)
             matched = sum(length for _, _, length in found)
-            if matched >= coverage * n:
+            if matched >= coverage * n or found[0][2] >= QUOTE:
                 yield d, self.ids[item], len(found), matched, n, matched / n
 
 
@@ -151,7 +154,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, ti
     """Pairs of a document (``doc_id, text``) and a benchmark item (``item_id, text``) it repeats.
 
     A pair is returned when tiles of at least ``tile`` words cover ``coverage``
-    of the item's words: ``doc_id, item_id, n_tiles, matched_words, item_words,
+    of the item's words, or when one tile has ``QUOTE`` words or more, whatever
+    the item's length: ``doc_id, item_id, n_tiles, matched_words, item_words,
     coverage``. Clean documents have no row. The benchmark is the query set: it
     goes to the tasks in blocks of ``block_bytes``, each run against all
     documents, which are never shuffled. Null and empty texts match nothing,
