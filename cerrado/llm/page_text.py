@@ -5,7 +5,8 @@ from pages that mark their article themselves (``<article>`` or ``<main>``):
 how much more often a kind of tag, or a word inside or outside links, stands in
 articles than elsewhere. One pass over a page finds the contiguous stretch with
 the largest sum. Parts that say by their tag, role, class or id that they are
-menus, notices, adverts, forms or comments are left out wherever they stand.
+menus, notices, adverts, forms or comments are left out wherever they stand,
+unless they hold most of the page's words: then they wrap the article.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from cerrado.llm.wordhash import slices
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.DOTALL)
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 PART = re.compile(r"[a-z]+")
 
@@ -39,67 +40,162 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ARTICLE = {"article", "main"}
-# Words in a class, id or role that name a part beside the article.
+TABLE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
+# Names in a class, id or role that tell a part beside the article, and words that may stand with them in one name.
 BESIDE = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
           "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
           "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
           "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
           "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
           "widget"}
+PLAIN = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "item",
+         "items", "left", "links", "list", "main", "page", "posts", "primary", "right", "secondary", "section", "site", "slot",
+         "thread", "top", "unit", "wrap", "wrapper"}
+# Parts that can be longer than the article and still do not wrap it.
+LONG = {"ad", "ads", "adsense", "advertisement", "comment", "comments", "disqus", "replies"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
+# Start tags that end an open element whose end tag may be missing, and the elements within which they do so.
+_CELLS, _ROWS = {"td", "th"}, {"tr", "td", "th"}
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+        "td": (_CELLS, {"table"}), "th": (_CELLS, {"table"}), "tr": (_ROWS, {"table"}), "body": ({"head"}, set()),
+        **{t: (_ROWS | {"thead", "tbody", "tfoot"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
+        **{t: ({"p"}, {"td", "th", "button", "object"}) for t in (
+            "address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure",
+            "footer", "form", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul", *HEADINGS)}}
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
-    if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes and "hidden" not in attributes:
-        return False
-    named = " ".join(a or b or c for a, b, c in NAMING.findall(attributes)).lower()
-    return not BESIDE.isdisjoint(PART.findall(named)) or bool(HIDDEN.search(re.sub(r'"[^"]*"', lambda m: m[0].replace(" ", ""), attributes)))
 
+def _most(tag: str, attributes: str, in_article: bool) -> float | None:
+    """The share of the page's words up to which an element is left out; None if it is not beside the article."""
+    if tag in ASIDE and tag != "form":
+        return 1.0
+    if tag == "form" or tag == "header" and not in_article:
+        return 0.5
+    if tag in ARTICLE or tag in ("html", "body") or "=" not in attributes and "hidden" not in attributes:
+        return None
+    if HIDDEN.search(re.sub(r'"[^"]*"', lambda m: m[0].replace(" ", ""), attributes)):
+        return 0.5
+    if tag in HEADINGS:
+        return None
+    names = set()
+    for attribute, *values in NAMING.findall(attributes):
+        if attribute.lower() != "id" or tag != "section":       # like those of headings, ids of sections come from their titles
+            names.update("".join(values).lower().split())
+    parts = [set(PART.findall(name)) for name in names]
+    if not any(p & BESIDE and p <= BESIDE | PLAIN for p in parts):
+        return None
+    return 0.9 if any(p & LONG and p <= LONG | PLAIN for p in parts) else 0.5
 
-def events(page: str, whole: bool = False) -> Iterator[tuple[str, str, bool]]:
-    """Tags and pieces of text in page order: kind, text, whether in marked articles.
 
-    Kinds are ``<tag``, ``</tag``, ``word`` and ``link word``. Text comes
-    decoded. Parts beside the article are left out unless ``whole`` is set.
-    """
-    at, links, inside = 0, 0, 0
-    left_out, depth = "", 0                       # the element that is being left out, and how many of its name are open
-    raw = ""
+def _parts(page: str) -> list[tuple[str, bool, str]]:
+    """Tags with whether they end an element and their attributes, and pieces of decoded text, which have no tag."""
+    parts, at = [], 0
     for m in MARKUP.finditer(page):
         if m.start() < at:
             continue
-        if m.start() > at and not left_out and not raw:
-            yield ("link word" if links else "word"), html.unescape(page[at:m.start()]), inside > 0
+        if m.start() > at:
+            parts.append(("", False, html.unescape(page[at:m.start()])))
         at = m.end()
-        if m["cdata"] is not None and not left_out:
-            yield "word", m["cdata"], inside > 0
+        if m["cdata"] is not None:
+            parts.append(("", False, m["cdata"]))
         if not m["tag"]:
             continue
         tag, end = m["tag"].lower(), bool(m["end"])
-        if left_out:
-            if tag == left_out:
-                depth += -1 if end else 1
-                left_out = left_out if depth else ""
-            elif tag in ARTICLE and not end or tag == "body" and left_out == "head":
-                left_out = ""                     # an element that was never closed
-            if left_out or end and tag not in ARTICLE:
-                continue
         if not end and tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
             continue
-        if not end and not whole and tag not in VOID and _beside(tag, m["attributes"], inside > 0):
-            left_out, depth = tag, 1
+        parts.append((tag, end, m["attributes"]))
+    if at < len(page):
+        rest = page[at:]
+        cut = re.search(r"<[a-zA-Z/!][^<]*\Z", rest)
+        parts.append(("", False, html.unescape(rest[:cut.start()] if cut else rest)))
+    return parts
+
+
+def _left_out(parts: list[tuple[str, bool, str]]) -> dict[int, int]:
+    """Where each element beside the article begins and ends. Elements without an end tag end where HTML ends them."""
+    stack: list[tuple[int, str]] = []
+    places = defaultdict(list)                    # of the open elements of each name in the stack; "" has all blocks
+    beside: dict[int, tuple[float, int]] = {}     # the share up to which an element is left out, and the words before it
+    held: dict[int, tuple[int, int]] = {}         # the end of an element, and its words
+    words, asides = 0, 0
+
+    def last(names: set[str]) -> int:
+        return max((places[n][-1] for n in names if places[n]), default=-1)
+
+    def leave(place: int, until: int) -> None:
+        nonlocal asides
+        begin, tag = stack[place]
+        places[tag].pop()
+        stack[place] = (-1, tag)
+        if begin in beside:
+            held[begin] = until, words - beside[begin][1]
+            asides -= beside[begin][0] == 1.0
+
+    def cut(place: int, until: int) -> None:
+        while len(stack) > place:
+            if stack[-1][0] >= 0:
+                leave(len(stack) - 1, until)
+            if stack.pop()[1] not in INLINE:
+                places[""].pop()
+
+    for k, (tag, end, value) in enumerate(parts):
+        if not tag:
+            words += 0 if asides else len(value.split())
+        elif end:
+            place = last({tag})
+            if place < 0 or tag not in TABLE and place < last(_CELLS):
+                continue                          # ends nothing, or something outside of this table cell
+            if tag in INLINE and place < last({""}):
+                leave(place, k + 1)
+            else:
+                leave(place, k + 1)
+                cut(place, k)
+        elif tag not in VOID or tag == "hr":
+            if tag in ENDS:
+                ended, within = ENDS[tag]
+                open_places = [places[n][-1] for n in ended if places[n] and places[n][-1] > last(within)]
+                if open_places:
+                    cut(min(open_places), k)
+            if tag in VOID:
+                continue
+            most = _most(tag, value, bool(places["article"] or places["main"]))
+            if most is not None:
+                beside[k] = most, words
+                asides += most == 1.0
+            places[tag].append(len(stack))
+            if tag not in INLINE:
+                places[""].append(len(stack))
+            stack.append((k, tag))
+    cut(0, len(parts))
+    return {k: held[k][0] for k, (most, _) in beside.items() if held[k][1] <= most * words}
+
+
+def events(page: str, whole: bool = False) -> Iterator[tuple[str, str, bool]]:
+    """Tags and pieces of text in page order: kind, text, whether in marked articles.
+
+    Kinds are ``<tag``, ``</tag``, ``word`` and ``link word``. Text comes
+    decoded. Parts beside the article are left out unless ``whole`` is set.
+    """
+    parts = _parts(page)
+    left_out = {} if whole else _left_out(parts)
+    links, inside, until = 0, 0, 0
+    for k, (tag, end, value) in enumerate(parts):
+        if k < until:
+            if tag not in ARTICLE or end:
+                continue
+            until = k                             # an article is never left out
+        if k in left_out:
+            until = left_out[k]
+            continue
+        if not tag:
+            yield ("link word" if links else "word"), value, inside > 0
             continue
         if tag == "a":
             links = 0 if end else 1
         inside = max(0, inside + (-1 if end else 1)) if tag in ARTICLE else inside
         yield ("</" if end else "<") + tag, "", inside > 0 or tag in ARTICLE
-    if at < len(page) and not left_out:
-        rest = page[at:]
-        cut = re.search(r"<[a-zA-Z/!][^<]*\Z", rest)
-        yield ("link word" if links else "word"), html.unescape(rest[:cut.start()] if cut else rest), inside > 0
 
 
 def article(page: str, weights: dict[str, float]) -> str:
