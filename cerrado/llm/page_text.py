@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cerrado.llm.stored import stored
 from cerrado.llm.wordhash import slices
 
 MARKUP = re.compile(
@@ -244,10 +245,11 @@ def region_weights(pages: DataFrame) -> dict[str, float]:
 
     counts = pages.select("html").mapInArrow(count, "kind string, pages bigint, inside bigint, outside bigint").groupBy("kind").agg(
         *[F.sum(c).alias(c) for c in ("pages", "inside", "outside")])
-    known = counts.orderBy(F.desc("pages"), "kind").limit(500).collect()
-    if not known:
+    counts = stored(counts, "tag-kinds")
+    most = counts.agg(F.max("pages").alias("pages")).first().pages
+    if not most:
         return {"word": 1.0, "link word": -1.0, "": -1.0}
-    known = [r for r in known if r.pages * 1000 >= known[0].pages]
+    known = counts.where(F.col("pages") * 1000 >= most).collect()
     n_in, n_out = (sum(r[c] for r in known) + 1 for c in ("inside", "outside"))
     weights = {r.kind: math.log((r.inside + 0.5) / n_in) - math.log((r.outside + 0.5) / n_out) for r in known}
     # Words stay positive and tags negative, within bounds that let an article hold a list or a link.

@@ -37,3 +37,10 @@ def test_missing_end_tags(beside):
 def test_long_comments_stay_out():
     page = f'<body>{BODY}<div id="comments"><p>{"I do not agree at all. " * 30}</p></div>'
     assert page_text.article(page, WEIGHTS) == TEXT
+
+
+def test_every_frequent_tag_has_a_weight(spark):
+    tags = [f"x{i}" for i in range(600)]
+    page = "<article>" + "".join(f"<{t}>word</{t}>" for t in tags) + "</article>"
+    weights = page_text.region_weights(spark.createDataFrame([(page,)], "html string"))
+    assert {f"<{t}" for t in tags} <= weights.keys()
