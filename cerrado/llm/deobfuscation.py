@@ -23,14 +23,16 @@ from cerrado.llm.wordhash import slices
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou", "v": "vu"}
 SWAP_COST, REPEAT_COST = 1.0, 0.5
+DOUBLE_COST = 4.0     # of leaving out a letter that stands there only twice, as many plain words have double letters
+# What it costs to read a sign as itself. Inside a word that is rare; around it stand numbers and, free of cost, punctuation.
+INSIDE_COST, AROUND_COST, PUNCTUATION = 12.0, 2.0, "!(*+"
 
 _SIGN = r"[0-9@$!|+(€£*]"
 DISGUISED = re.compile(
     rf"(?<![\w@$!|+(€£*])(?:(?:[^\W\d_]([ .\-_*'])(?:[^\W\d_]|{_SIGN})(?:\1(?:[^\W\d_]|{_SIGN}))+(?!\w))"      # s p a c e d
-    rf"|(?=[^\s]*[^\W\d_]){_SIGN}*[^\W\d_]+{_SIGN}+[^\W\d_](?:[^\W\d_]|{_SIGN})*[^\W\d_]"                       # l00k-alikes inside
-    rf"|(?=[0-9@$|][^\W\d_]){_SIGN}[^\W\d_](?:[^\W\d_]|{_SIGN})*[^\W\d_]"                                       # or at the start
+    rf"|(?=[^\W\d_]*{_SIGN})(?={_SIGN}*[^\W\d_])(?:[^\W\d_]|{_SIGN})+"                                            # l00k-alik3s anywhere
     r"|[^\W\d_]*([^\W\d_])\2\2[^\W\d_]*)")                                                                      # repeeeated
-MAYBE = r"[\p{L}][0-9@$!|+(€£*][\p{L}0-9@$!|+(€£*]|(^|\s)[0-9@$|][\p{L}]|(^|[^\p{L}])[\p{L}][ .\-_*'][\p{L}0-9@$!|*][ .\-_*'][\p{L}0-9@$!|*]([^\p{L}]|$)" \
+MAYBE = r"[\p{L}][0-9@$!|+(€£*]|[0-9@$!|+(€£*][\p{L}]|(^|[^\p{L}])[\p{L}][ .\-_*'][\p{L}0-9@$!|*][ .\-_*'][\p{L}0-9@$!|*]([^\p{L}]|$)" \
     + "".join(f"|{c}{c}{c}" for c in "abcdefghijklmnopqrstuvwxyz")
 
 # Bytes of lower-case text by class: 0 for anything between words, then a-z, then each byte of other letters.
@@ -65,14 +67,17 @@ def restore(word: str, model: CharacterModel) -> str:
     separated = len(word) > 4 and not word[1].isalnum() and word[1::2] == word[1] * (len(word) // 2)
     letters = word[::2] if separated else word
     paths: dict[tuple[int, str], tuple[float, str]] = {(0, ""): (0.0, "")}
-    for seen in letters:
+    plain = [k for k, c in enumerate(letters) if c.isalpha()]
+    for k, seen in enumerate(letters):
         after: dict[tuple[int, str], tuple[float, str]] = {}
-        readings = [(seen, 0.0)] if seen.isalpha() else [(seen, 12.0)]
+        around = plain and (k > plain[-1] or k < plain[0] and (plain[0] > 1 or seen in PUNCTUATION))
+        readings = [(seen, 0.0 if seen.isalpha() or around and seen in PUNCTUATION else AROUND_COST if around else INSIDE_COST)]
         readings += [(r, SWAP_COST) for r in LOOKALIKES.get(seen, "") if r != seen]
+        often = seen * 3 in letters[max(0, k - 2):k + 3] or not seen.isalpha() and letters[k - 1:k] == seen
         for (state, last), (cost, text) in paths.items():
             options = [(*model.step(state, r), r, c) for r, c in readings]
             if last and any(r == last for r, _ in readings):
-                options.append((state, 0.0, "", REPEAT_COST))       # the same letter once more
+                options.append((state, 0.0, "", REPEAT_COST if often else DOUBLE_COST))       # the same letter once more
             for to, price, r, c in options:
                 key, total = (to, r or last), cost + price + c
                 if key not in after or total < after[key][0]:
