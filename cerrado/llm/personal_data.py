@@ -1,12 +1,12 @@
 """Personal data in texts: e-mail and network addresses, payment cards and phone numbers.
 
 Fixed formats with their checks (digit counts, the Luhn sum, parts up to 255)
-always count. Looser patterns propose further spans, which may overlap, and
-boosted trees decide on those from their format and context. The trees learn
-from the fixed formats, without seeing the marks by which these are recognised,
-so they know the usual shape and surroundings of each kind. A span is added
-where its probability passes a threshold that gives the wanted precision on
-spans held back from learning.
+always count. Looser patterns propose further spans, which may overlap. Those
+that fail the check of their kind are not personal data; boosted trees decide on
+the others from their format and context. The trees learn from the fixed
+formats, without the marks by which these are recognised, and from the spans
+that fail. A span is added where its probability passes a threshold that gives
+the wanted precision on spans of both sorts held back from learning.
 """
 
 from __future__ import annotations
@@ -68,6 +68,18 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _possible(span: Column) -> Column:
+    """Whether a looser span passes the check of its kind, read without the spaces and words that replace signs."""
+    match = span["match"]
+    tight = F.regexp_replace(match, r"\s", "")
+    address = F.regexp_replace(F.regexp_replace(tight, r"[(\[]at[)\]]", "@"), r"[(\[]dot[)\]]", ".")
+    date = match.rlike(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
+    years = match.rlike(r"\A(?:[^0-9]*(?:19|20)[0-9]{2}(?![0-9]))+[^0-9]*\z")
+    return (F.when(span["kind"] == "email", address.rlike(r"\A[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}\z"))
+            .when(span["kind"] == "ip", _valid("ip", tight)).when(span["kind"] == "card", _valid("card", match))
+            .otherwise(_valid("phone", match) & ~date & ~years))
+
+
 def _fixed(text: Column, kind: str) -> Column:
     return F.filter(_places(text, FORMATS[kind], NEEDED[kind], kind), lambda s: _valid(kind, s["match"]))
 
@@ -78,8 +90,8 @@ def count_kind(spans: str, kind: str) -> Column:
 
 
 def _described(text: Column, span: Column) -> Column:
-    """Format and context of a span. Marks that the fixed formats test, such as a leading plus or the Luhn sum, are left out."""
-    match = F.regexp_replace(span["match"], r"\A\+", "")
+    """Format and context of a span. Marks that the fixed formats test, such as a leading plus with its country code or the Luhn sum, are left out."""
+    match = F.regexp_replace(span["match"], r"\A\+(?:[0-9]{1,3}[\x20.-]+)?", "")
     before = F.substr(text, F.greatest(span["start"] - 20, F.lit(0)) + 1, F.least(span["start"], F.lit(20)))
     before = F.regexp_replace(before, r"\+\z", "")
     after = F.substr(text, span["end"] + 1, F.lit(1))
@@ -89,7 +101,7 @@ def _described(text: Column, span: Column) -> Column:
 
     groups = F.regexp_extract_all(match, F.lit("[0-9]+"), F.lit(0))
     return F.struct(
-        span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+        span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), _possible(span).alias("possible"),
         F.length(match).alias("n_chars"), F.length(F.regexp_replace(match, "[^0-9]", "")).alias("n_digits"),
         F.size(groups).alias("n_groups"), F.length(F.regexp_replace(match, r"\P{L}", "")).alias("n_letters"),
         F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)).alias("longest_group"),
@@ -120,9 +132,12 @@ def _vectors(spans: DataFrame) -> DataFrame:
 
 
 def _fit(found: DataFrame, sample: int, precision: float) -> tuple[GBTClassificationModel | None, float]:
-    """Trees and threshold. Learns from at most about ``sample`` spans, chosen by a hash."""
+    """Trees and threshold. Learns from at most about ``sample`` spans, chosen by a hash.
+
+    Looser spans that pass their check may be real, so they are no examples of either sort.
+    """
     spans = found.select("row_no", F.explode("fixed").alias("s"), F.lit(1.0).alias("label")).unionByName(
-        found.select("row_no", F.explode("loose").alias("s"), F.lit(0.0).alias("label"))).select("row_no", "s.*", "label")
+        found.select("row_no", F.explode("loose").alias("s"), F.lit(0.0).alias("label")).where("NOT s.possible")).select("row_no", "s.*", "label")
     n = {r.label: r.n for r in spans.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(n) < 2:
         return None, 1.0
@@ -161,8 +176,8 @@ def find_personal_data(docs: DataFrame, sample: int = 40_000, precision: float =
     input row: ``doc_id``, ``fixed`` and ``added``, arrays of ``kind, start,
     end`` in code points with the end exclusive, and both joined in order as
     ``kind:start:end`` in ``fixed_text`` and ``all_text``. Null and empty texts
-    have no spans. Where the corpus has only spans of fixed format, or none,
-    there is nothing to learn from and nothing is added.
+    have no spans. Where the corpus has no spans of fixed format, or no looser
+    ones that fail their check, there is nothing to learn from and nothing is added.
     """
     found = stored(_candidates(docs), "spans-found")
     model, threshold = _fit(found, sample, precision)
@@ -172,7 +187,7 @@ def find_personal_data(docs: DataFrame, sample: int = 40_000, precision: float =
     if model is None:
         rows = rows.withColumn("added", F.array().cast(short))
     else:
-        loose = found.select("row_no", F.explode("loose").alias("s")).select("row_no", "s.*")
+        loose = found.select("row_no", F.explode("loose").alias("s")).where("s.possible").select("row_no", "s.*")
         added = _probability(model, loose).where(F.col("probability") >= threshold).groupBy(F.col("row_no").alias("of_row")).agg(
             F.collect_list(F.struct("kind", "start", "end")).alias("added"))
         rows = rows.join(added, F.col("row_no") == F.col("of_row"), "left").withColumn(
