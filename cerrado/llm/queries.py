@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cerrado.llm import (decontamination, exact_duplicates, mixing, near_duplicates, page_text, personal_data,
-                         repeated_passages, sharding, toxicity)
+from cerrado.llm import (clustering, decontamination, exact_duplicates, mixing, near_duplicates, page_text, personal_data,
+                         repeated_passages, sharding, toxicity, url_rules, whitening)
 from cerrado.sources.tables import read_table
 
 
@@ -65,3 +65,23 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), 3, 85).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all embeddings with 64 entries, after ten moves of their centroids."""
+    found = clustering.cluster_vectors(read_table(spark, root, "embeddings"), k=8, dims=64, factor=1024, rounds=10,
+                                       order=F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every embedding; each distinct vector counts once."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"), components=16, factor=64, shift=1_000_000)
+
+
+CRAWL_POLICY = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to take by their URLs: the crawl policy first, then what it says about URLs that look alike."""
+    return url_rules.judge_urls(read_table(spark, root, "pages"), CRAWL_POLICY)
