@@ -84,4 +84,4 @@ CRAWL_POLICY = (("allow", "org/"), ("block", "example.org/es/"), ("block", "exam
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to take by their URLs: the crawl policy first, then what it says about URLs that look alike."""
-    return url_rules.judge_urls(read_table(spark, root, "pages"), CRAWL_POLICY)
+    return url_rules.judge_urls(read_table(spark, root, "pages"), CRAWL_POLICY).select("page_id", "host", "path", "rule", "verdict", "learned")

@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cerrado.llm.copies_join import join_values
 from cerrado.llm.stored import stored
 
 BLOCKED = "=blocked"       # the item that marks blocked URLs; no word of a URL begins with "="
@@ -120,12 +121,12 @@ def judge_urls(pages: DataFrame, policy: Sequence[tuple[str, str]], labelled: Da
         labelled = rows.where("verdict IS NOT NULL").select("host", "path", (F.col("verdict") == "block").alias("blocked"))
     rules = mine_rules(labelled, **limits)
 
-    words = F.when(F.col("verdict").isNull(), url_words(F.col("host"), F.col("path")))
-    rows = rows.withColumn("page_words", words)
-    sets = rows.where("page_words IS NOT NULL").select(F.col("page_words").alias("words")).distinct()
-    # Only sets of words that a rule blocks are joined back, each once.
+    decided = rows.where("verdict IS NOT NULL").withColumn("learned", F.lit(None).cast("array<string>"))
+    open_rows = stored(rows.where("verdict IS NULL").drop("verdict").withColumn("words", url_words(F.col("host"), F.col("path"))), "undecided-urls")
+    sets = open_rows.groupBy("words").agg(F.count("*").alias("copies"))
+    # Each set of words is judged once, however many URLs share it.
     blocked = _rules_inside(sets, rules).groupBy("words").agg(
         F.max_by("rule_words", F.struct("confidence", "rule_words")).alias("learned"))
-    return rows.join(blocked, F.col("page_words") == F.col("words"), "left").select(
-        "page_id", "host", "path", "rule",
-        F.coalesce("verdict", F.when(F.col("learned").isNotNull(), "block").otherwise("allow")).alias("verdict"), "learned")
+    judged = stored(sets.join(blocked, "words", "left").withColumnRenamed("words", "of_words"), "judged-words")
+    verdict = F.when(F.col("learned").isNotNull(), "block").otherwise("allow")
+    return decided.unionByName(join_values(open_rows, judged, "words").withColumn("verdict", verdict).drop("words"))

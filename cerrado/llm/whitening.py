@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cerrado.llm.copies_join import join_values
 from cerrado.llm.stored import stored
 from cerrado.llm.vectors import is_usable, packed, scaled, unpacked
 
-FREQUENT = 1000        # vectors with more than one in so many rows are joined apart
-
-
 @dataclass
 class Whitening:
     """The linear map onto the first components, learned from distinct vectors."""
@@ -144,13 +142,7 @@ def whiten_vectors(rows: DataFrame, components: int = 16, factor: int = 64, shif
     varied = np.flatnonzero(model.variances)
     error = float(np.abs(covariance - np.eye(components))[np.ix_(varied, varied)].max(initial=0))
 
-    # At most FREQUENT vectors are more frequent than one in FREQUENT rows. They go to every task, so no task gets all their rows.
-    limit = vectors.count() / FREQUENT
-    results = whitened.select("of_x", "deviation", "components")
-    frequent = F.broadcast(results.where(whitened["copies"] > limit))
-    same = F.col("x") == F.col("of_x")
-    joined = vectors.join(frequent, same).unionByName(
-        vectors.join(frequent.select("of_x"), same, "left_anti").join(results, same))
+    joined = join_values(vectors, whitened.drop("weight"), "x")
     shares = F.array(*[F.lit(float(v / model.total_variance) if model.total_variance else 0.0) for v in model.variances])
     return joined.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
