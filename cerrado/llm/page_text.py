@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from cerrado.llm.stored import stored
 from cerrado.llm.wordhash import slices
 
+# As in HTML, a quote only opens a value after an equals sign; elsewhere it is an ordinary character.
+ATTRIBUTE = r"""[\s/]++|=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+|="""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>""",
-    re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*>"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:{ATTRIBUTE})*+)>", re.DOTALL)
 NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 PART = re.compile(r"[a-z]+")
@@ -42,18 +44,18 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
 ARTICLE = {"article", "main"}
 TABLE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
-# Names in a class, id or role that tell a part beside the article, and words that may stand with them in one name.
+# Words in a class, id or role that tell a part beside the article, and those that only say what stands around them.
 BESIDE = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
           "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
           "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
           "newsletter", "notice", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
           "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
           "widget"}
-PLAIN = {"area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "item",
-         "items", "left", "links", "list", "main", "page", "posts", "primary", "right", "secondary", "section", "site", "slot",
-         "thread", "top", "unit", "wrap", "wrapper"}
+AROUND = {"has", "is", "no", "with", "without"}
 # Parts that can be longer than the article and still do not wrap it.
 LONG = {"ad", "ads", "adsense", "advertisement", "comment", "comments", "disqus", "replies"}
+OF_LONG = {"area", "article", "block", "box", "container", "inner", "item", "items", "list", "post", "reader", "readers", "section",
+           "slot", "thread", "user", "users", "wrap", "wrapper"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Start tags that end an open element whose end tag may be missing, and the elements within which they do so.
@@ -82,10 +84,10 @@ def _most(tag: str, attributes: str, in_article: bool) -> float | None:
     for attribute, *values in NAMING.findall(attributes):
         if attribute.lower() != "id" or tag != "section":       # like those of headings, ids of sections come from their titles
             names.update("".join(values).lower().split())
-    parts = [set(PART.findall(name)) for name in names]
-    if not any(p & BESIDE and p <= BESIDE | PLAIN for p in parts):
+    parts = [p for name in names if not (p := set(PART.findall(name))) & AROUND]
+    if not any(p & BESIDE for p in parts):
         return None
-    return 0.9 if any(p & LONG and p <= LONG | PLAIN for p in parts) else 0.5
+    return 0.9 if any(p & LONG and p <= LONG | OF_LONG for p in parts) else 0.5
 
 
 def _parts(page: str) -> list[tuple[str, bool, str]]:

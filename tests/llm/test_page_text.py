@@ -44,3 +44,19 @@ def test_every_frequent_tag_has_a_weight(spark):
     page = "<article>" + "".join(f"<{t}>word</{t}>" for t in tags) + "</article>"
     weights = page_text.region_weights(spark.createDataFrame([(page,)], "html string"))
     assert {f"<{t}" for t in tags} <= weights.keys()
+
+
+@pytest.mark.parametrize("tag", ['<p class="x"">', "<p title=it's>", "<p 'a' = \"1>0\" b=>", '<p =a "">', "<p\nid=a/b />", '<p a="1"b=\'2\'>'])
+def test_stray_quotes_in_tags(tag):
+    assert page_text.article(f"<article>{tag}Hello there</article>", WEIGHTS) == "Hello there"
+
+
+def test_long_broken_tags_are_read_in_linear_time():
+    assert page_text.article("<article><p>Hello</p><p " + "a" * 200_000, WEIGHTS) == "Hello"
+    assert page_text.article("<article><p>Hello</p><p " + 'a="' * 50_000, WEIGHTS) == "Hello"
+
+
+@pytest.mark.parametrize("name", ["post-comments", "user-comments", "article-comments", "article-sidebar", "cookie-policy-notice", "my_newsletter_box"])
+def test_names_of_several_words(name):
+    page = f'<body><div class="content has-sidebar">{BODY}</div><div class="{name}"><p>Something else to read here.</p></div>'
+    assert page_text.article(page, WEIGHTS) == TEXT
