@@ -5,7 +5,8 @@ are seeds; the longest match of unmarked words is marked as a tile, again and
 again, until no match of five words is left. Two things make a leak: tiles that
 cover most of an item's words, so an item cut up and put together in another
 order is found like a verbatim copy, or one tile too long to arise by chance, so
-a quoted part of a long item is found too. Words are compared in lower case
+a quoted part of a long item is found too. Of a short item, a few common words
+prove nothing unless they are all of it. Words are compared in lower case
 without punctuation.
 """
 
@@ -18,15 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cerrado.llm.wordhash import Words, slices, split
 
 TILE = 5
 COVERAGE = 0.6
 QUOTE = 13            # so many words in a row do not agree by chance
+FEW = 8               # fewer matched words prove nothing, unless they are the whole item
 BLOCK_BYTES = 16 << 20
-MATCHES = "doc_id bigint, text_key bigint, item_id bigint, n_tiles int, matched_words int, item_words int, coverage double"
+MATCHES = "doc_id bigint, item_id bigint, n_tiles int, matched_words int, item_words int, coverage double"
 
 
 def normal_words(texts: pa.Array) -> Words:
@@ -108,7 +109,7 @@ class _Items:
                 continue
             found = tiles(seeds, self.tile)
             matched = sum(length for _, _, length in found)
-            if matched >= coverage * n or found[0][2] >= QUOTE:
+            if matched >= min(n, max(FEW, coverage * n)) or found[0][2] >= QUOTE:
                 yield d, self.ids[item], len(found), matched, n, matched / n
 
 
@@ -125,10 +126,21 @@ def _blocks(items: DataFrame, limit: int) -> Iterator[tuple[list[int], list[str
         yield ids, texts
 
 
-def _leaks(docs: DataFrame, items: DataFrame, coverage: float, tile: int, block_bytes: int) -> DataFrame:
-    """The leaks, with ``text_key``, which tells apart documents that share a ``doc_id`` or have none."""
+def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile: int = TILE,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Pairs of a document (``doc_id, text``) and a benchmark item (``item_id, text``) it repeats.
+
+    A pair is returned when tiles of at least ``tile`` words cover ``coverage``
+    of the item's words and ``FEW`` words or the whole item, or when one tile
+    has ``QUOTE`` words or more, whatever the item's length: ``doc_id, item_id,
+    n_tiles, matched_words, item_words, coverage``. Clean documents have no
+    row. The benchmark is the query set: it goes to the tasks in blocks of
+    ``block_bytes``, each run against all documents, which are never shuffled.
+    Null and empty texts match nothing, nor do items with fewer than ``tile``
+    words; repeated rows are reported each; other columns are ignored.
+    """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    rows = docs.select("doc_id", "text")
     found = spark.createDataFrame([], MATCHES)
     for ids, texts in _blocks(items, block_bytes):
         block = spark.sparkContext.broadcast((ids, texts))
@@ -139,34 +151,31 @@ def _leaks(docs: DataFrame, items: DataFrame, coverage: float, tile: int, block_
                 for part in slices(batch, "text"):
                     rows = list(index.matches(normal_words(part["text"]), coverage))
                     place, *columns = list(zip(*rows, strict=True)) or [[]] * 6
-                    place = pa.array(place, pa.int64())
                     types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]
-                    yield pa.record_batch([part["doc_id"].take(place).cast(pa.int64()), part["text_key"].take(place),
+                    yield pa.record_batch([part["doc_id"].take(pa.array(place, pa.int64())).cast(pa.int64()),
                                            *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]],
-                                          ["doc_id", "text_key", "item_id", "n_tiles", "matched_words", "item_words", "coverage"])
+                                          ["doc_id", "item_id", "n_tiles", "matched_words", "item_words", "coverage"])
 
         found = found.unionByName(rows.mapInArrow(scan, MATCHES))
     return found
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile: int = TILE,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Pairs of a document (``doc_id, text``) and a benchmark item (``item_id, text``) it repeats.
+def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents that repeat no benchmark item by the rules of ``find_leaks``, with all their columns.
 
-    A pair is returned when tiles of at least ``tile`` words cover ``coverage``
-    of the item's words, or when one tile has ``QUOTE`` words or more, whatever
-    the item's length: ``doc_id, item_id, n_tiles, matched_words, item_words,
-    coverage``. Clean documents have no row. The benchmark is the query set: it
-    goes to the tasks in blocks of ``block_bytes``, each run against all
-    documents, which are never shuffled. Null and empty texts match nothing,
-    nor do items with fewer than ``tile`` words; repeated rows are reported
-    each; other columns are ignored.
+    Leaks are dropped where they are found, so texts are not shuffled.
+    Documents without text stay, and so do repeated rows of clean ones.
     """
-    return _leaks(docs, items, coverage, tile, block_bytes).drop("text_key")
+    for ids, texts in _blocks(items, block_bytes):
+        block = docs.sparkSession.sparkContext.broadcast((ids, texts))
 
+        def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            index = _Items(*block.value, TILE)
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    clean = np.ones(len(part), bool)
+                    clean[[place for place, *_ in index.matches(normal_words(part["text"]), coverage)]] = False
+                    yield part.filter(pa.array(clean))
 
-def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
-    leaked = _leaks(docs, items, coverage, TILE, BLOCK_BYTES).selectExpr("doc_id AS leaked_id", "text_key AS leaked_text").distinct()
-    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_text"])
-    return docs.join(leaked, same, "left_anti")
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -18,6 +18,7 @@ from cerrado.llm.running_totals import running_totals
 from cerrado.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SOURCES = 100_000      # up to so many sources, their cuts are sent to every task
 
 
 def _key(seed: int) -> Column:
@@ -81,9 +82,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
     """The documents of the mix, each as often as the mix takes it, with the columns of ``docs``.
 
     Documents stay whole: the one at a source's cut is taken if at least half
-    of it fits. Texts are not shuffled; two figures per source decide for each
-    document, the number of whole repeats and the last key of the final,
-    partial one. Documents without words follow their key like any other.
+    of it fits. Two figures per source decide for each document, the number of
+    whole repeats and the last key of the final, partial one. They go to every
+    task, so texts are not shuffled, unless there are more than ``SOURCES``
+    sources. Documents without words follow their key like any other.
     """
     taken = mix_sources(docs, weights, max_repeats, seed)
     place = F.struct(F.col("random_key"), F.col("doc_id"), F.col("text_key"))
@@ -92,6 +94,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rep
     cuts = taken.groupBy(F.col("source").alias("of_source")).agg(
         F.max(repeats).alias("repeats"),
         F.max(F.when(partly & (2 * (F.col("taken") - repeats * F.col("size")) >= F.col("size")), place)).alias("last_place"))
+    cuts = stored(cuts, "cuts")
+    if cuts.count() <= SOURCES:
+        cuts = F.broadcast(cuts)
     own = F.struct(_key(seed).alias("random_key"), F.col("doc_id"), _text_key().alias("text_key"))
     rows = docs.select(F.struct("*").alias("document"), "source", own.alias("place"))
     times = F.col("repeats") + F.coalesce((F.col("place") <= F.col("last_place")).cast("int"), F.lit(0))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cerrado.llm.components import connected_components
@@ -225,13 +225,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     return _grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id")
 
 
+def _row_names(text_key: Column) -> tuple[Column, Column]:
+    doc_id = F.col("doc_id").cast("bigint")
+    return F.xxhash64(doc_id, text_key), F.hash(text_key, doc_id)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``, with all columns.
 
     Repeated rows of it are dropped too. Rows with the same ``doc_id``, or
     none, but different texts are documents of their own.
     """
-    groups = _grouped(docs, shingle, percent).where("first_text IS NOT NULL AND NOT (doc_id <=> component_id AND text_key = first_text)")
-    gone = groups.selectExpr("doc_id AS gone_id", "text_key AS gone_text").distinct()
-    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_text"])
-    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    groups = _grouped(docs, shingle, percent)
+    gone = groups.where("first_text IS NOT NULL AND NOT (doc_id <=> component_id AND text_key = first_text)")
+    # Two hashes name a row, 96 bits in all; one shuffle by them serves both steps.
+    names = ["row_name", "row_check"]
+    while set(names) & set(docs.columns):
+        names = [f"{n}_" for n in names]
+    gone = gone.select(*[hashed.alias(n) for n, hashed in zip(names, _row_names(F.col("text_key")), strict=True)]).distinct()
+    rows = docs.withColumns(dict(zip(names, _row_names(F.xxhash64("text")), strict=True)))
+    return rows.join(gone, names, "left_anti").dropDuplicates(names).drop(*names)
