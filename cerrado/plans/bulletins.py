@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cerrado.functions import text as tx
 from cerrado.operators.quality import ntz_literal
+from cerrado.plans.portal import bulletin_links
+from cerrado.session import work_path
 from cerrado.sources.tables import read_stored, read_table
 
 # Names dropped from page-1 sections and from page-2 lines (compared ignoring case).
@@ -120,18 +122,20 @@ def extract_bulletins(pages: DataFrame) -> DataFrame:
                       F.col("url").alias("fonte"))
 
 
-def skip_loaded_periods(periods: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Bulletin files whose period has no stored rows yet.
+def of_loaded_periods(periods: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Bulletin files whose period has stored rows.
 
-    A stored row of the same year counts when the file's month is unknown or
-    equal to the stored month. A file without a year is a period of its own,
-    known by its address.
+    A period is a year and a month, where a missing month is a value of its
+    own. A file without a year is a period of its own.
     """
-    stored = loaded.select(F.col("ano").alias("__ano"), F.col("mes").alias("__mes")).distinct()
-    cond = (F.col("ano") == F.col("__ano")) & (F.col("mes").isNull() | (F.col("mes") == F.col("__mes")))
-    undated = loaded.where(F.col("ano").isNull()).select(F.col("fonte").alias("url")).distinct()
-    return (periods.where(F.col("ano").isNotNull()).join(stored, cond, "left_anti")
-            .unionByName(periods.where(F.col("ano").isNull()).join(undated, "url", "left_anti")))
+    def named(df: DataFrame) -> DataFrame:
+        return df.withColumn("own", F.when(F.col("ano").isNull(), F.col("doc_id")))
+
+    stored = named(loaded).select(*[F.col(c).alias(f"of_{c}") for c in ("ano", "mes", "own")]).distinct()
+    same = F.lit(True)
+    for c in ("ano", "mes", "own"):
+        same = same & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    return named(periods).join(stored, same, "left_semi").drop("own")
 
 
 def unreadable_files(pages: DataFrame) -> DataFrame:
@@ -153,6 +157,7 @@ def bulletin_audit(pages: DataFrame, run_started: dt.datetime | None = None,
              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("found")))
     blank = pages.groupBy("doc_id").agg(F.bool_and(F.col("text").rlike(r"^\s*$")).alias("all_blank"))
     if failed is not None:
+        found = found.join(failed, "doc_id", "left_anti")
         blank = blank.join(failed.withColumn("failed", F.lit(True)), "doc_id", "left").select(
             "doc_id", (F.col("all_blank") | F.coalesce("failed", F.lit(False))).alias("all_blank"))
     periods = bulletin_periods(pages)
@@ -187,23 +192,60 @@ def load_bulletins(pages: DataFrame, out: str, started: dt.datetime) -> DataFram
     """Add new bulletin files to the tables stored under ``out``; returns the run's audit rows.
 
     ``ocorrencias`` holds the records of all runs, ``historico`` one audit row
-    for each file and run. Periods with stored records are skipped before
-    anything is extracted. A file with an unreadable count is marked ``erro``
-    and adds nothing, while the others load. A run that stopped half-way is
-    repeated with a new ``started`` and adds only what is missing.
+    for each file and run. Files of periods with stored records are not read:
+    they are logged as ``ignorado`` with one skip. A file with an unreadable
+    count is marked ``erro`` and adds nothing, while the others load. A run that
+    stopped half-way is repeated with a new ``started`` and adds only what is missing.
     """
     spark = pages.sparkSession
     records_path, audit_path = f"{out}/ocorrencias", f"{out}/historico"
-    loaded, periods, failed = read_stored(spark, records_path), bulletin_periods(pages), unreadable_files(pages)
-    if loaded is not None:
-        periods = skip_loaded_periods(periods, loaded)
-    new = pages.join(periods.select("doc_id"), "doc_id", "left_semi").join(failed, "doc_id", "left_anti")
-    append_records(extract_bulletins(new), records_path, started)
+    loaded = read_stored(spark, records_path)
+    known = bulletin_periods(pages)
+    known = known.limit(0) if loaded is None else of_loaded_periods(known, loaded)
+    # Kept as a table: the records this run appends must not change what was known before it.
+    known_path = work_path(spark, "known-files")
+    known.write.parquet(known_path)
+    known = spark.read.schema(known.schema).parquet(known_path)
+    new = pages.join(known, "doc_id", "left_anti")
+    failed = unreadable_files(new)
+    append_records(extract_bulletins(new.join(failed, "doc_id", "left_anti")), records_path, started)
     added = spark.read.parquet(records_path).where(F.col("data_coleta") == ntz_literal(started))
-    append_audit(bulletin_audit(pages, started, stored=added, failed=failed), audit_path)
+    audit = bulletin_audit(new, started, stored=added, failed=failed)
+    skipped = known.select(
+        "doc_id", F.lit("boletim").alias("tipo_dados"), F.col("url").alias("fonte"), F.col("ano").cast("string").alias("anos_processados"),
+        F.lit("ignorado").alias("status"), F.lit(0).cast("bigint").alias("registros_inseridos"), F.lit(1).cast("bigint").alias("registros_ignorados"),
+        ntz_literal(started).alias("data_hora_inicio"), F.localtimestamp().alias("data_hora_fim"))
+    append_audit(audit.unionByName(skipped), audit_path)
     return spark.read.parquet(audit_path).where(F.col("data_hora_inicio") == ntz_literal(started))
 
 
+def load_in_two_runs(pages: DataFrame, before_year: int, out: str) -> DataFrame:
+    """Load the files dated before a year, then all files; the audit rows of both runs, numbered by ``execucao``."""
+    early = bulletin_periods(pages).where(F.col("ano") < before_year)
+    started = dt.datetime.now()
+    runs = [load_bulletins(pages.join(early, "doc_id", "left_semi"), out, started),
+            load_bulletins(pages, out, started + dt.timedelta(seconds=1))]
+    return runs[0].withColumn("execucao", F.lit(1)).unionByName(runs[1].withColumn("execucao", F.lit(2)))
+
+
+def missing_periods(loaded: DataFrame, links: DataFrame) -> DataFrame:
+    """Periods without stored records, with the files the portal links for them: ``ano, mes, urls``.
+
+    These are the periods of linked files, and every calendar month between the
+    earliest and latest one that is stored or linked; where nothing is linked,
+    ``urls`` is empty. ``links`` are the rows of ``portal.bulletin_links``.
+    """
+    linked = links.select("ano", tx.month_from_file_name(F.lower(tx.last_path_segment("url"))).alias("mes"), "url").groupBy("ano", "mes").agg(
+        F.array_sort(F.collect_set("url")).alias("urls"))
+    stored = loaded.select("ano", "mes").distinct()
+    ends = linked.select("ano", "mes").union(stored).where("ano IS NOT NULL AND mes IS NOT NULL").select(F.make_date("ano", "mes", F.lit(1)).alias("month"))
+    months = ends.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")).select(F.year("month").alias("ano"), F.month("month").alias("mes"))
+    every = linked.unionByName(months.withColumn("urls", F.array().cast("array<string>"))).groupBy("ano", "mes").agg(F.max("urls").alias("urls"))
+    known = stored.toDF("of_ano", "of_mes")
+    return every.join(known, F.col("ano").eqNullSafe(F.col("of_ano")) & F.col("mes").eqNullSafe(F.col("of_mes")), "left_anti")
+
+
 def run_summary(audit: DataFrame) -> DataFrame:
     return audit.agg(F.count(F.lit(1)).alias("total_execucoes"),
                      F.count_if(F.col("status") == "sucesso").alias("sucesso"),
@@ -248,7 +290,7 @@ def _separator_count(arr: Column, low: int, high: int) -> Column:
     """Last cell that is all digits once ``.`` and ``,`` are removed, with value in [low, high]."""
     def ok(x):
         d = tx.digits_after_removing_separators(x["raw"])
-        v = d.cast("decimal(38,0)")
+        v = d.try_cast("decimal(38,0)")
         return d.isNotNull() & v.between(low, high)
     last = _last(arr, ok)
     return tx.digits_after_removing_separators(last["raw"]).cast("bigint")
@@ -262,11 +304,11 @@ def state_totals(cells: DataFrame) -> DataFrame:
     has_r, has_f = joined.contains("roubo"), joined.contains("furto")
     cat = F.when(has_r & ~has_f, "roubo").when(has_f & ~has_r, "furto")
     last = _last(arr, lambda x: tx.digits_after_removing_separators(x["raw"]).isNotNull())
-    count = F.coalesce(tx.digits_after_removing_separators(last["raw"]).cast("decimal(38,0)"), F.lit(0))
+    count = tx.digits_after_removing_separators(last["raw"]).try_cast("bigint")
     out = c.select("doc_id", "table_no", "row_no", "cells", cat.alias("categoria"), count.alias("q"))
     return out.where(F.col("categoria").isNotNull() & (F.col("q") > 0)).select(
         "doc_id", "table_no", "row_no", "categoria", F.lit("Estado").alias("municipio"),
-        F.col("q").cast("bigint").alias("quantidade"), F.to_json("cells").alias("dados_brutos"))
+        F.col("q").alias("quantidade"), F.to_json("cells").alias("dados_brutos"))
 
 
 def violent_death_rows(cells: DataFrame) -> DataFrame:
@@ -282,9 +324,9 @@ def violent_death_rows(cells: DataFrame) -> DataFrame:
     out = c.select("doc_id", "table_no", "row_no",
                    tx.clean_place_name(F.col("muni.t")).alias("municipio"),
                    F.when(F.col("muni").isNotNull(), F.coalesce(kind["t"], F.lit("Morte violenta"))).alias("tipo"),
-                   count_cell["t"].cast("decimal(38,0)").alias("q"))
+                   count_cell["t"].try_cast("bigint").alias("q"))
     return out.where(F.col("municipio").isNotNull() & (F.col("q") > 0)).select(
-        "doc_id", "table_no", "row_no", "municipio", "tipo", F.col("q").cast("bigint").alias("quantidade"))
+        "doc_id", "table_no", "row_no", "municipio", "tipo", F.col("q").alias("quantidade"))
 
 
 def theft_rows_by_header(cells: DataFrame) -> DataFrame:
@@ -338,9 +380,9 @@ def homicide_rows(cells: DataFrame, pages: DataFrame) -> DataFrame:
     count_cell = _last(F.col("arr"), lambda x: x["raw"].isNotNull() & x["t"].rlike(r"^\d+$"))
     out = c.select("doc_id", "page_no", "table_no", "row_no", F.col("muni.t").alias("municipio"),
                    F.coalesce(kind["t"], F.lit("Homicídio")).alias("tipo"),
-                   count_cell["t"].cast("decimal(38,0)").alias("q"))
+                   count_cell["t"].try_cast("bigint").alias("q"))
     return out.where(F.col("q") > 0).select("doc_id", "page_no", "table_no", "row_no", "municipio", "tipo",
-                                            F.col("q").cast("bigint").alias("quantidade"))
+                                            F.col("q").alias("quantidade"))
 
 
 # ------------------------------------------------------------ place names
@@ -536,6 +578,23 @@ def bulletin_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return bulletin_audit(_pages(spark, root))
 
 
+SECOND_RUN_YEAR = 2023
+
+
+def bulletin_second_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Two runs over a growing set of files: those before 2023, then all."""
+    audit = load_in_two_runs(_pages(spark, root), SECOND_RUN_YEAR, work_path(spark, "bulletins"))
+    return audit.select("execucao", "doc_id", "status", "registros_inseridos", "registros_ignorados")
+
+
+def missing_bulletins_job(spark: SparkSession, root: str) -> DataFrame:
+    """What to fetch after a run over the files before 2023."""
+    pages, out = _pages(spark, root), work_path(spark, "bulletins")
+    early = bulletin_periods(pages).where(F.col("ano") < SECOND_RUN_YEAR)
+    load_bulletins(pages.join(early, "doc_id", "left_semi"), out, dt.datetime.now())
+    return missing_periods(spark.read.parquet(f"{out}/ocorrencias"), bulletin_links(read_table(spark, root, "portal_pages")))
+
+
 def run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return run_summary(bulletin_audit(_pages(spark, root)))
 
@@ -662,14 +721,13 @@ def export_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ routing
 
-PROFILE_COLUMNS = ["doc_id", "page_no", "item_no", "categoria", "municipio", "tipo", "quantidade"]
-
-
-def _common(df: DataFrame, categoria: Column | None = None, item: Column | None = None) -> DataFrame:
+def _common(df: DataFrame, categoria: Column | None = None) -> DataFrame:
+    """The columns that all extractors' records share; ``item_no`` is the row of a table or the line of a page."""
     cols = {
         "doc_id": F.col("doc_id"),
         "page_no": F.col("page_no") if "page_no" in df.columns else F.lit(None).cast("int"),
-        "item_no": item if item is not None else F.col("line_no"),
+        "table_no": F.col("table_no") if "table_no" in df.columns else F.lit(None).cast("int"),
+        "item_no": F.col("row_no") if "row_no" in df.columns else F.col("line_no"),
         "categoria": categoria if categoria is not None else F.col("categoria"),
         "municipio": F.col("municipio") if "municipio" in df.columns else F.lit(None).cast("string"),
         "tipo": F.col("tipo") if "tipo" in df.columns else F.lit(None).cast("string"),
@@ -686,16 +744,13 @@ def extract_by_profile(pages: DataFrame, cells: DataFrame, profile: str) -> Data
     ``lines``: page 1 sections, page 2 death lines; ``multi_year``: robbery series, then
     homicide series from the page they start on.
     """
-    table_item = F.col("table_no") * 10000 + F.col("row_no")
     if profile == "tables":
-        parts = [_common(state_totals(cells).withColumn("page_no", F.lit(1)), item=table_item),
-                 _common(violent_death_rows(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas"),
-                         table_item),
-                 _common(homicide_rows(cells, pages), F.lit("homicidio"), table_item)]
+        parts = [_common(state_totals(cells).withColumn("page_no", F.lit(1))),
+                 _common(violent_death_rows(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas")),
+                 _common(homicide_rows(cells, pages), F.lit("homicidio"))]
     elif profile == "headers":
-        parts = [_common(theft_rows_by_header(cells).withColumn("page_no", F.lit(1)), item=table_item),
-                 _common(death_rows_by_header(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas"),
-                         table_item)]
+        parts = [_common(theft_rows_by_header(cells).withColumn("page_no", F.lit(1))),
+                 _common(death_rows_by_header(cells).withColumn("page_no", F.lit(2)), F.lit("mortes_violentas"))]
     elif profile == "lines":
         parts = [_common(section_lines(pages)), _common(death_lines(pages), F.lit("mortes_violentas"))]
     elif profile == "multi_year":

@@ -89,3 +89,13 @@ def test_cell_extractors(spark):
     by_header = [(r.row_no, r.municipio, r.tipo, r.quantidade) for r in
                  b.death_rows_by_header(cells).orderBy("row_no").collect()]
     assert by_header == [(1, "CAMPO (1 — 2)", "Latrocinio", 2), (2, None, "HOMICIDIO", 3)]
+
+
+def test_numbers_beyond_any_count_are_skipped(spark):
+    # Table cells made up for the test.
+    rows = [(1, p, 1, r, c) for p in (1, 2) for r, c in enumerate([["Roubo", "Homicidio"], ["Roubo Alto", "9" * 23], ["Roubo Alto", "9" * 50], ["Roubo Alto", "7"]])]
+    cells = spark.createDataFrame(rows, "doc_id long, page_no int, table_no int, row_no int, cells array<string>")
+    pages = spark.createDataFrame([(1, 1, "u", "homicidio"), (1, 2, "u", "homicidio")], "doc_id long, page_no int, url string, text string")
+    for extract in (b.state_totals, b.violent_death_rows, b.theft_rows_by_header, b.death_rows_by_header):
+        assert [(r.row_no, r.quantidade) for r in extract(cells).collect()] == [(3, 7)]
+    assert sorted((r.page_no, r.row_no, r.quantidade) for r in b.homicide_rows(cells, pages).collect()) == [(1, 3, 7), (2, 3, 7)]

@@ -32,7 +32,7 @@ def test_bulletin_run_twice(spark, tmp_path):
         audit = bulletins.load_bulletins(_pages(spark, rows), out, started)
         return {r.doc_id: (r.status, r.registros_inseridos, r.registros_ignorados) for r in audit.collect()}
 
-    assert run(rows, FIRST) == {1: ("sucesso", 3, 0), 2: ("ignorado", 0, 1), 3: ("erro", 0, 2), 4: ("erro", 0, 0), 5: ("sucesso", 1, 0)}
+    assert run(rows, FIRST) == {1: ("sucesso", 3, 0), 2: ("ignorado", 0, 1), 3: ("erro", 0, 0), 4: ("erro", 0, 0), 5: ("sucesso", 1, 0)}
     stored = spark.read.parquet(f"{out}/ocorrencias").collect()
     assert sorted((r.fonte.rsplit("/", 1)[1], r.categoria, r.municipio, r.quantidade) for r in stored) == [
         ("boletim_marco_2023.pdf", "furto", "ALTO", 3), ("boletim_marco_2023.pdf", "mortes_violentas", "SERRA", 2),
@@ -41,7 +41,7 @@ def test_bulletin_run_twice(spark, tmp_path):
 
     # The next day file 3 is readable; everything else is there already.
     rows[3] = (3, 1, host + "boletim_abril_2023.pdf", "FURTO\nALTO 5\nSERRA 9")
-    assert run(rows, SECOND) == {1: ("ignorado", 0, 3), 2: ("ignorado", 0, 1), 3: ("sucesso", 2, 0), 4: ("erro", 0, 0), 5: ("ignorado", 0, 1)}
+    assert run(rows, SECOND) == {1: ("ignorado", 0, 1), 2: ("ignorado", 0, 1), 3: ("sucesso", 2, 0), 4: ("erro", 0, 0), 5: ("ignorado", 0, 1)}
     assert spark.read.parquet(f"{out}/ocorrencias").count() == 6
     log = spark.read.parquet(f"{out}/historico")
     assert log.count() == 10
@@ -49,6 +49,24 @@ def test_bulletin_run_twice(spark, tmp_path):
     assert tuple(bulletins.run_summary(log).first()) == (10, 3, 3)
 
 
+def test_files_without_a_month_are_a_period_of_their_own(spark, tmp_path):
+    host = "https://h.example/"
+    rows = [(1, 1, host + "boletim_marco_2022.pdf", "FURTO\nALTO 3"), (2, 1, host + "anual_2023.pdf", "FURTO\nALTO 9"),
+            (3, 1, host + "boletim_maio_2023.pdf", "FURTO\nALTO 4"), (4, 1, host + "resumo_2022.pdf", "FURTO\nALTO 8")]
+    pages = _pages(spark, rows)
+    audit = bulletins.load_in_two_runs(pages.where("doc_id <> 4"), 2023, str(tmp_path)).collect()
+    assert sorted((r.execucao, r.doc_id, r.status) for r in audit) == [(1, 1, "sucesso"), (2, 1, "ignorado"), (2, 2, "sucesso"), (2, 3, "sucesso")]
+    bulletins.load_bulletins(pages, str(tmp_path), SECOND)
+    stored = spark.read.parquet(f"{tmp_path}/ocorrencias")
+    columns = bulletins.RECORD_COLUMNS
+    assert sorted(map(tuple, stored.select(*columns).collect())) == sorted(map(tuple, bulletins.extract_bulletins(pages).select(*columns).collect()))
+
+    links = spark.createDataFrame([(2022, host + "boletim_marco_2022.pdf"), (2022, host + "b_2022.pdf"), (2022, host + "x_junho_2022.pdf"),
+                                   (2022, host + "a_junho_2022.pdf"), (2024, host + "geral_2024.pdf")], "ano int, url string")
+    missing = {(r.ano, r.mes): r.urls for r in bulletins.missing_periods(stored.where("ano = 2022"), links).collect()}
+    assert missing == {(2022, 4): [], (2022, 5): [], (2022, 6): [host + "a_junho_2022.pdf", host + "x_junho_2022.pdf"], (2024, None): [host + "geral_2024.pdf"]}
+
+
 def test_series_are_counted_once_under_their_crime(spark):
     url = "https://h.example/boletim_marco_2023.pdf"
     pages = _pages(spark, [(1, 1, url, "FURTO\nALTO RIO 3"), (1, 3, url, "ALTO RIO 1.234 2 3 4 5"),
