@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from cerrado.functions.text import parse_count
 from cerrado.operators.upsert import upsert
 from cerrado.plans import sales
@@ -43,6 +45,21 @@ def test_second_load_keeps_keys_and_adds_only_new_sales(spark, tmp_path):
         assert spark.read.parquet(f"{out}/fato_venda").count() == 3
         keys = {r.id_cliente: r.sk_cliente for r in spark.read.parquet(f"{out}/dim_cliente").collect()}
         assert keys == {10: 1, 20: 2, 5: 3}
+    # Without the stored keys all members would be numbered afresh; without a dimension, its members.
+    with pytest.raises(ValueError, match="holds an earlier load"):
+        sales.Warehouse(spark, root).write(out)
+    (tmp_path / "warehouse" / "dim_canal").rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="no dim_canal"):
+        sales.Warehouse(spark, root, out)
+
+
+def test_versions_of_one_day_keep_their_keys(spark):
+    day = dt.date(2024, 1, 5)
+    schema = "sk long, id long, since date, name string"
+    stored = spark.createDataFrame([(4, 1, day, "a"), (5, 1, day, "b")], schema)
+    members = spark.createDataFrame([(1, 2, day, "z"), (2, 1, day, "a"), (3, 1, day, "b"), (4, 1, day, "c"), (5, 1, dt.date(2023, 1, 1), "d")], schema)
+    kept = sales.keep_keys(members, stored, ["id", "since"], "sk").collect()
+    assert sorted((r.sk, r.name) for r in kept) == [(4, "a"), (5, "b"), (6, "z"), (7, "c"), (8, "d")]
 
 
 def test_site_columns_stay_those_of_the_first_extraction(spark):

@@ -114,3 +114,51 @@ def test_reports_shapes(spark, sf001):
     assert len(top) <= 10 and [r.receita_total for r in top] == sorted([r.receita_total for r in top], reverse=True)
     total = star.agg(F.sum("valor_venda")).first()[0]
     assert sales.monthly_sales(star).agg(F.sum("receita")).first()[0] == total
+
+
+def test_two_loads_give_the_same_sales_as_one(spark, sf001, tmp_path):
+    out, day = str(tmp_path), dt.date(2024, 1, 1)
+    early, late = sales.load_steps(spark, sf001, day)
+    assert sales.Warehouse(spark, sf001, out, early).write(out) == 1
+    assert sales.refresh_by_new_sales(spark, out).where("vendas_antes IS NOT NULL").count() == 0
+    first = spark.read.parquet(f"{out}/fato_venda").collect()
+    members = {r.id_cliente: r.sk_cliente for r in spark.read.parquet(f"{out}/dim_cliente").collect()}
+    for load in (2, 3):                                        # the third brings nothing new
+        assert sales.Warehouse(spark, sf001, out, late).write(out) == load
+        stored = sales.stored_sales(spark, out)
+        assert set(first) <= set(spark.read.parquet(f"{out}/fato_venda").collect())
+        columns = ["sk_produto", "sk_canal", "sk_data", "id_cliente", "quantidade", "valor_venda"]
+        wh = sales.Warehouse(spark, sf001)
+        once = wh.facts.join(wh.customers.select("sk_cliente", "id_cliente"), "sk_cliente")
+        assert sorted(map(tuple, stored.select(columns).collect())) == sorted(map(tuple, once.select(columns).collect()))
+        assert {r.carga for r in stored.select("carga").distinct().collect()} == {1, 2}
+    keys = {r.id_cliente: r.sk_cliente for r in spark.read.parquet(f"{out}/dim_cliente").collect()}
+    assert members.items() <= keys.items() and sorted(keys.values()) == list(range(1, len(keys) + 1))
+    new = [c for c in sorted(keys) if c not in members]
+    assert [keys[c] for c in new] == sorted(keys[c] for c in new)
+
+    changed = sales.refresh_by_new_sales(spark, out).collect()
+    by_load = {}
+    for r in stored.join(spark.read.parquet(f"{out}/dim_produto").select("sk_produto", "categoria"), "sk_produto").collect():
+        group = by_load.setdefault((r.categoria, r.ano), {1: [], 2: []})
+        group[r.carga].append((r.valor_venda, r.quantidade))
+    assert {(r.categoria, r.ano): tuple(r)[2:] for r in changed} == {
+        key: (sum(v for v, _ in g[1]) if g[1] else None, sum(v for v, _ in g[1] + g[2]), sum(q for _, q in g[1]) if g[1] else None, sum(q for _, q in g[1] + g[2]))
+        for key, g in by_load.items() if g[2]}
+    assert sales.refresh_by_new_sales(spark, out).count() == 0
+
+
+def test_rejections_and_profiles(spark):
+    rows = [(1, None, None, 1, 1, "1.00"), (2, 1, None, 1, 1, "2.00"), (3, 1, 1, 1, 1, "4.00")]
+    resolved = spark.createDataFrame([(*r[:5], Decimal(r[5])) for r in rows],
+                                     "candidate_id long, sk_produto long, sk_cliente long, sk_canal long, sk_data int, valor_venda decimal(10,2)")
+    reasons = F.array_compact(F.array(*[F.when(F.col(k).isNull(), r) for k, r in sales.REJECT_REASONS.items()]))
+    found = sales.rejections(sales.rejected_candidates(resolved.withColumn("reject_reasons", reasons))).collect()
+    assert {tuple(r) for r in found} == {("unknown_product", 1, Decimal("1.00")), ("unknown_customer", 2, Decimal("3.00"))}
+
+    d = dt.date(2024, 1, 1)
+    made = [(1, "n", d, "5.00", "b", "w"), (1, "n", d, "5.00", "a", None), (1, "n", d, "1.00", None, None), (2, "n", d, "1.00", None, "x"), (2, "n", dt.date(2024, 2, 1), "1.00", None, "x")]
+    facts = spark.createDataFrame([(*r[:3], Decimal(r[3]), *r[4:]) for r in made],
+                                  "id_cliente long, nome string, data_venda date, valor_venda decimal(10,2), categoria string, canal string")
+    assert {tuple(r) for r in sales.customer_profile(facts).collect()} == {
+        (1, "n", 3, d, d, False, Decimal("11.00"), "a", None), (2, "n", 2, d, dt.date(2024, 2, 1), True, Decimal("2.00"), None, "x")}
