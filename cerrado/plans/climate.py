@@ -208,6 +208,12 @@ def write_fact_mart(facts: DataFrame, path: str) -> None:
      .partitionBy("year_month").parquet(path))
 
 
+def write_months(facts: DataFrame, path: str) -> None:
+    """Replace the months that ``facts`` holds in a published mart; other months keep their files."""
+    (facts.repartitionByRange("year_month", "location_id").sortWithinPartitions("year_month", "location_id", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(path))
+
+
 def read_fact_mart(spark: SparkSession, path: str, since: dt.date | None = None) -> DataFrame:
     """Read a published mart; with ``since`` only the month folders that can hold those dates are listed.
 

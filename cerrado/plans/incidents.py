@@ -71,6 +71,30 @@ def by_state_month(estado_rows: DataFrame) -> DataFrame:
                  F.sum(parse_count("vitimas")).alias("vitimas")))
 
 
+COMPARED_FIELDS = sorted(f for f in feed.MESSAGE_FIELDS if f != "id")
+
+
+def deliveries_by_id(messages: DataFrame) -> DataFrame:
+    """How often each id was delivered, when, and which fields differ between its copies.
+
+    A field is compared by the least and greatest 64-bit hash of its values,
+    NULL being one, so every id has a small state of fixed size however often
+    it is sent; that serves batches and streams alike.
+    """
+    marks = {f: F.xxhash64(F.col(f).isNull(), F.coalesce(f, F.lit(""))) for f in COMPARED_FIELDS}
+    groups = messages.groupBy("id").agg(
+        F.count("*").alias("deliveries"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"),
+        *[agg(mark).alias(f"{side}_{f}") for f, mark in marks.items() for side, agg in (("least", F.min), ("most", F.max))])
+    changed = F.array_compact(F.array(*[F.when(F.col(f"least_{f}") != F.col(f"most_{f}"), f) for f in COMPARED_FIELDS]))
+    return groups.select("id", "deliveries", changed.alias("changed_fields"), "first_timestamp", "last_timestamp")
+
+
+def repeated_ids(deliveries: DataFrame) -> DataFrame:
+    """The ids delivered more than once, and whether any field changed."""
+    return deliveries.where("deliveries > 1").select(
+        "id", "deliveries", (F.size("changed_fields") > 0).alias("changed"), "changed_fields", "first_timestamp", "last_timestamp")
+
+
 # -------------------------------------------------------------- (spark, root)
 
 def _feed(spark, root):
@@ -85,6 +109,10 @@ def incident_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return feed.rejected_messages(_feed(spark, root))
 
 
+def incident_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return repeated_ids(deliveries_by_id(feed.valid_messages(_feed(spark, root))))
+
+
 def keyed_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the three keyed tables (equal to the streaming job's result)."""
     return keyed_tables(_feed(spark, root))

@@ -7,8 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cerrado.functions.text import is_json_object
-
 COMMON_FIELDS = ["id", "dataset_id", "resource_id", "granularidade", "ano", "mes", "mes_ano", "uf", "uf_nome",
                  "tipo_crime", "vitimas", "ocorrencias", "data_extracao"]
 INDICATOR_FIELDS = ["homicidio_doloso", "lesao_corp_morte", "latrocinio", "roubo_veiculo", "roubo_carga",
@@ -38,11 +36,19 @@ def parse_messages(records: DataFrame) -> DataFrame:
 
     A message is valid when its text is a JSON object whose ``id`` is present
     and not NULL; fields are read as strings exactly as sent.
+
+    A parser may stop after the first value, so the text is read as the first
+    of two list items: whatever follows the object then breaks the list. The
+    parsed items leave a generator, which filters on them can't be pushed
+    through, so every text is parsed once.
     """
-    raw = decoded_value(F.col("value"))
-    out = records.withColumn("raw", raw).withColumn("msg", F.from_json(raw, MESSAGE_SCHEMA))
-    reason = F.when(~is_json_object("raw"), "invalid_json").when(F.col("msg.id").isNull(), "missing_id")
-    return out.withColumn("reject_reason", reason)
+    items = F.from_json(F.concat(F.lit("["), F.col("raw"), F.lit(",{}]")), f"array<struct<{MESSAGE_SCHEMA.replace(' string', ': string')}>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    out = records.withColumn("raw", decoded_value(F.col("value"))).select("*", F.explode(F.array(items)).alias("items"))
+    is_object = F.coalesce(F.col("raw").rlike(r"^\s*\{") & (F.size("items") == 2), F.lit(False))
+    message = F.get("items", F.lit(0))
+    reason = F.when(~is_object, "invalid_json").when(message["id"].isNull(), "missing_id")
+    return out.withColumns({"msg": message, "reject_reason": reason}).drop("items")
 
 
 def valid_messages(records: DataFrame) -> DataFrame:

@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.plans import incidents
 from cerrado.session import work_path
 from cerrado.sources import feed
-from cerrado.sources.tables import table_path
+from cerrado.sources.tables import read_stored, table_path
 
+MERGE_EVERY = 50
 TABLES_DIR = "tables"
+BASES_DIR = "bases"
+MERGED_DIR = "merged"
 REJECTS_DIR = "rejects"
 METRICS_DIR = "batch_metrics"
 CHECKPOINT_DIR = "_checkpoint"
@@ -34,7 +38,11 @@ def empty_tables(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], cols)
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def _part(out: str, kind: str, batch_id: int, merge_every: int) -> str:
+    return os.path.join(out, kind, f"generation={batch_id // merge_every}", f"batch={batch_id}")
+
+
+def process_batch(batch: DataFrame, batch_id: int, out: str, merge_every: int = MERGE_EVERY) -> None:
     """Write one micro-batch's part of the keyed tables, its rejects and its row counts."""
     parsed = feed.parse_messages(batch).persist()
     try:
@@ -43,20 +51,77 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
             "topic", "partition", "offset", F.col("reject_reason").alias("reason"), "raw")
         latest = incidents.merge_latest(incidents.project_to_table(valid))
-        latest.write.mode("overwrite").parquet(os.path.join(out, TABLES_DIR, f"batch={batch_id}"))
+        latest.write.mode("overwrite").parquet(_part(out, TABLES_DIR, batch_id, merge_every))
         rejects.write.mode("overwrite").parquet(os.path.join(out, REJECTS_DIR, f"batch={batch_id}"))
         metrics = parsed.agg(F.count(F.lit(1)).alias("rows"),
                              F.count_if(F.col("reject_reason").isNull()).alias("valid_rows"),
                              F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
         metrics.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
-            os.path.join(out, METRICS_DIR, f"batch={batch_id}"))
+            _part(out, METRICS_DIR, batch_id, merge_every))
     finally:
         parsed.unpersist()
+    if (batch_id + 1) % merge_every == 0:
+        merge_generation(batch.sparkSession, out, batch_id // merge_every)
 
 
-def run_stream(stream: DataFrame, out: str, available_now: bool = True):
-    """Start the routing query; with ``available_now`` it drains what is there and stops."""
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out))
+def _is_merged(spark: SparkSession, out: str, generation: int) -> bool:
+    """Whether the base before ``generation`` is complete; the first generation has none and needs none."""
+    if generation == 0:
+        return True
+    try:
+        return not spark.read.parquet(os.path.join(out, MERGED_DIR, f"generation={generation}")).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+
+
+def _generation_rows(spark: SparkSession, out: str, generation: int) -> DataFrame:
+    """The base before a generation and the generation's committed parts, not yet resolved by id."""
+    schema = empty_tables(spark).schema
+    metrics = read_stored(spark, os.path.join(out, METRICS_DIR, f"generation={generation}"))
+    rows = empty_tables(spark)
+    if metrics is not None:
+        last = metrics.agg(F.max("batch_id")).first()[0]
+        parts = spark.read.schema(schema.add("batch", "long")).parquet(os.path.join(out, TABLES_DIR, f"generation={generation}"))
+        rows = parts.where(F.col("batch") <= last).drop("batch")
+    if generation:
+        rows = rows.unionByName(spark.read.schema(empty_tables(spark).schema).parquet(os.path.join(out, BASES_DIR, f"generation={generation}")))
+    return rows
+
+
+def merge_generation(spark: SparkSession, out: str, generation: int) -> None:
+    """Merge a full generation of parts into the base of the next one.
+
+    A note written last makes the base count. A merge that stops before that
+    changes nothing for readers and is done again when its batch is repeated.
+    Bases and parts of earlier generations are no longer read.
+    """
+    if _is_merged(spark, out, generation + 1):
+        return
+    base = incidents.merge_latest(_generation_rows(spark, out, generation))
+    base.write.mode("overwrite").parquet(os.path.join(out, BASES_DIR, f"generation={generation + 1}"))
+    spark.range(1).write.mode("overwrite").parquet(os.path.join(out, MERGED_DIR, f"generation={generation + 1}"))
+
+
+def current_generation(spark: SparkSession, out: str) -> int:
+    """The newest generation with a complete base, found in a number of looks that grows with the logarithm of theirs."""
+    step = 1
+    while _is_merged(spark, out, step):
+        step *= 2
+    low, high = step // 2, step          # low is merged, high isn't
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if _is_merged(spark, out, middle) else (low, middle)
+    return low
+
+
+def run_stream(stream: DataFrame, out: str, available_now: bool = True, merge_every: int = MERGE_EVERY):
+    """Start the routing query; with ``available_now`` it drains what is there and stops.
+
+    ``merge_every`` must stay the same for all runs into one folder.
+    """
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out, merge_every))
               .option("checkpointLocation", os.path.join(out, CHECKPOINT_DIR)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -64,11 +129,8 @@ def run_stream(stream: DataFrame, out: str, available_now: bool = True):
 
 def final_tables(spark: SparkSession, out: str) -> DataFrame:
     """The keyed tables after the last committed batch."""
-    last = batch_metrics(spark, out).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return empty_tables(spark).select("table_name", *feed.MESSAGE_FIELDS)
-    parts = spark.read.schema(empty_tables(spark).schema.add("batch", "long")).parquet(os.path.join(out, TABLES_DIR))
-    return incidents.merge_latest(parts.where(F.col("batch") <= int(last))).select("table_name", *feed.MESSAGE_FIELDS)
+    rows = _generation_rows(spark, out, current_generation(spark, out))
+    return incidents.merge_latest(rows).select("table_name", *feed.MESSAGE_FIELDS)
 
 
 def batch_metrics(spark: SparkSession, out: str) -> DataFrame:
@@ -76,10 +138,11 @@ def batch_metrics(spark: SparkSession, out: str) -> DataFrame:
                                                                      "rejected_rows")
 
 
-def consume(spark: SparkSession, feed_path: str, out: str | None = None, files_per_trigger: int | None = None) -> str:
+def consume(spark: SparkSession, feed_path: str, out: str | None = None, files_per_trigger: int | None = None,
+            merge_every: int = MERGE_EVERY) -> str:
     """Stream stored broker records at ``feed_path`` through the routing job into ``out``."""
     out = out or work_path(spark, "incident-stream")
-    q = run_stream(feed.read_file_stream(spark, feed_path, files_per_trigger), out)
+    q = run_stream(feed.read_file_stream(spark, feed_path, files_per_trigger), out, merge_every=merge_every)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
