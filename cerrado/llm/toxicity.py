@@ -79,15 +79,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def _telling(labelled: DataFrame, characters: CharacterModel, half: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features that stand mostly in toxic documents, with their log odds."""
+def _restored(rows: DataFrame, characters: CharacterModel) -> DataFrame:
+    """The rows with the disguised words of their ``text`` restored."""
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, str] = {}
+        for batch in batches:
+            for part in slices(batch, "text"):
+                at = part.schema.get_field_index("text")
+                yield part.set_column(at, "text", restored_texts(part["text"], characters, known).cast(pa.string()))
+
+    return rows.mapInArrow(restore, rows.schema)
+
+
+def _telling(labelled: DataFrame, half: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Features that stand mostly in toxic documents, with their log odds; disguised words are restored already."""
     rows = labelled if half is None else labelled.where(F.col("fold") == half)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
         for batch in batches:
             for part in slices(batch, "text"):
-                found, doc = features(normal_words(restored_texts(part["text"], characters, known)))
+                found, doc = features(normal_words(part["text"]))
                 toxic = part["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
                 keys, docs = found.ravel(), np.repeat(doc, found.shape[1])
                 order = np.lexsort((docs, keys))
@@ -125,18 +136,20 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, sample: i
         F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample / max(1, marked.count()))
     picked = marked.where(F.abs(F.xxhash64(F.lit("sample"), "doc_id") % 1_000_000) < int(share * 1_000_000))
-    labelled = stored(docs.select("doc_id", "text").join(picked, "doc_id").select(
-        "text", "toxic", F.abs(F.xxhash64("text") % 2).cast("int").alias("fold")), "labelled")
+    # The sample bounds the labels, so they go to the texts; these are restored once for all that follows.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+        "text", "toxic", F.abs(F.xxhash64("text") % 2).cast("int").alias("fold"))
+    labelled = stored(_restored(labelled, characters), "labelled")
     points, marks = [], []
     for half in (0, 1):
-        part = ToxicityModel(characters, *_telling(labelled, characters, half), np.zeros(4))
+        part = ToxicityModel(characters, *_telling(labelled, half), np.zeros(4))
         seen = labelled.where(F.col("fold") != half).select("text", "toxic").mapInArrow(
-            _scorer(part, ["toxic"], True), "toxic int, evidence array<double>").toPandas()
+            _evidence(part), "toxic int, evidence array<double>").toPandas()
         points += list(seen["evidence"])
         marks += list(seen["toxic"])
     marks = np.array(marks, float)
     curve = _logistic(np.stack(points), marks) if 0 < marks.sum() < len(marks) else np.array([0, 0, 0, -30.0])
-    return ToxicityModel(characters, *_telling(labelled, characters, None), curve)
+    return ToxicityModel(characters, *_telling(labelled, None), curve)
 
 
 def _read(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -147,11 +160,21 @@ def _read(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[t
             yield part, model.evidence(normal_words(restored_texts(part["text"], model.characters, known)))
 
 
-def _scorer(model: ToxicityModel, keep: list[str], evidence: bool = False):
+def _evidence(model: ToxicityModel):
+    """The evidence of labelled texts whose words are restored."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                seen = model.evidence(normal_words(part["text"]))
+                yield pa.record_batch([part["toxic"], pa.array(list(seen), pa.list_(pa.float64()))], ["toxic", "evidence"])
+
+    return read
+
+
+def _scorer(model: ToxicityModel, keep: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, seen in _read(model, batches):
-            out = pa.array(list(seen), pa.list_(pa.float64())) if evidence else pa.array(model.score(seen))
-            yield pa.record_batch([*[part[c] for c in keep], out], [*keep, "evidence" if evidence else "score"])
+            yield pa.record_batch([*[part[c] for c in keep], pa.array(model.score(seen))], [*keep, "score"])
 
     return score
 
