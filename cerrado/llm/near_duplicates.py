@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cerrado.llm.components import connected_components
+from cerrado.llm.copies_join import join_values
 from cerrado.llm.stored import stored
 from cerrado.llm.wordhash import Words, mix, slices, split
 
@@ -141,8 +142,9 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     An area is cut into blocks of bounded size, and one task compares two
     blocks, so large areas spread over many tasks.
     """
-    blocks = nodes.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks")).withColumnRenamed("area", "of_area")
-    placed = nodes.join(blocks, F.col("area") == F.col("of_area")).withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
+    sizes = nodes.groupBy(F.col("area").alias("of_area")).agg(F.count("*").alias("copies"))
+    blocks = stored(sizes.withColumn("n_blocks", F.ceil(F.col("copies") / BLOCK)), "blocks")
+    placed = join_values(nodes, blocks, "area").withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
     placed = placed.withColumn("with_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)))
     least = percent / 100 - 6 * np.sqrt(percent / 100 * (1 - percent / 100) / (BANDS * ROWS))
 
