@@ -238,9 +238,10 @@ def missing_periods(loaded: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.select("ano", tx.month_from_file_name(F.lower(tx.last_path_segment("url"))).alias("mes"), "url").groupBy("ano", "mes").agg(
         F.array_sort(F.collect_set("url")).alias("urls"))
     stored = loaded.select("ano", "mes").distinct()
-    ends = linked.select("ano", "mes").union(stored).where("ano IS NOT NULL AND mes IS NOT NULL").select(F.make_date("ano", "mes", F.lit(1)).alias("month"))
-    months = ends.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL").select(
-        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")).select(F.year("month").alias("ano"), F.month("month").alias("mes"))
+    number = (F.col("ano") * 12 + F.col("mes") - 1).alias("number")
+    ends = linked.select("ano", "mes").union(stored).select(number).agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    months = ends.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("number")).select(
+        F.floor(F.col("number") / 12).cast("int").alias("ano"), (F.col("number") % 12 + 1).cast("int").alias("mes"))
     every = linked.unionByName(months.withColumn("urls", F.array().cast("array<string>"))).groupBy("ano", "mes").agg(F.max("urls").alias("urls"))
     known = stored.toDF("of_ano", "of_mes")
     return every.join(known, F.col("ano").eqNullSafe(F.col("of_ano")) & F.col("mes").eqNullSafe(F.col("of_mes")), "left_anti")

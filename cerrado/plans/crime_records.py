@@ -1,8 +1,7 @@
 """All crime records in one place: bulletins, municipal homicide series and domestic-violence sheets.
 
 Every category is a table of its own, replaced as a whole by each load. A load
-marks rows that break the declared columns and sets them aside; how many there
-are per table is counted by the same pass that writes them.
+marks rows that break the declared columns and sets them aside.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.functions import text as tx
@@ -81,28 +80,28 @@ def validated_load(records: DataFrame, from_portal: DataFrame, out: str) -> Data
 
     Accepted rows go to ``out/accepted/tabela=...``, the others with their
     ``faults`` to ``out/quarantine/tabela=...``; both are replaced by each load.
-    A table without rows is warned of in the log. The counts come from the pass
-    that sorts the rows, not from another scan.
+    A table without rows is warned of in the log. The sources are read once; the
+    counts need only two columns of what was stored.
     """
     spark = records.sparkSession
     offered = records.withColumnRenamed("categoria", "tabela").unionByName(
         from_portal.withColumns({"tabela": F.lit(PORTAL_TABLE), "quantidade": F.col("quantidade").cast("bigint")}), allowMissingColumns=True)
     offered = offered.withColumn("faults", _faults(offered.columns))
-    tests = {"registros": F.lit(True), **{f: F.array_contains("faults", f) for f in FAULTS}, "rejeitados": F.size("faults") > 0}
-    seen = Observation()
-    counts = [F.count_if((F.col("tabela") == t) & test).alias(f"{t}.{name}") for t in TABLES for name, test in tests.items()]
-    sorted_path = work_path(spark, "offered-records")
-    offered.observe(seen, *counts).withColumn("ok", F.size("faults") == 0).write.partitionBy("ok").parquet(sorted_path)
-
-    rows = spark.read.schema(offered.schema.add("ok", "boolean")).parquet(sorted_path)
-    for name, part in [("accepted", rows.where("ok").drop("ok", "faults")), ("quarantine", rows.where("NOT ok").drop("ok"))]:
+    ready = work_path(spark, "offered-records")
+    offered.write.parquet(ready)
+    rows = spark.read.schema(offered.schema).parquet(ready)
+    for name, part in [("accepted", rows.where("size(faults) = 0").drop("faults")), ("quarantine", rows.where("size(faults) > 0"))]:
         part.write.mode("overwrite").partitionBy("tabela").parquet(f"{out}/{name}")
-    found = [(t, *[seen.get[f"{t}.{name}"] for name in tests]) for t in TABLES]
-    for table, n, *_ in found:
-        if not n:
+
+    tests = {**{f: F.array_contains("faults", f) for f in FAULTS}, "rejeitados": F.size("faults") > 0}
+    counts = rows.groupBy("tabela").agg(F.count("*").alias("registros"), *[F.count_if(test).alias(name) for name, test in tests.items()])
+    found = {r.tabela: tuple(r) for r in counts.collect()}                  # a row per table
+    for table in TABLES:
+        if table not in found:
             logging.getLogger(__name__).warning("no data for table %s", table)
-    schema = ", ".join(["tabela string", *[f"{name} bigint" for name in tests]])
-    return spark.createDataFrame(found, schema).withColumn("status", F.when(F.col("registros") > 0, "success").otherwise("no_data"))
+    schema = ", ".join(["tabela string", *[f"{name} bigint" for name in ("registros", *tests)]])
+    report = spark.createDataFrame([found.get(t, (t, *[0] * (len(tests) + 1))) for t in TABLES], schema)
+    return report.withColumn("status", F.when(F.col("registros") > 0, "success").otherwise("no_data"))
 
 
 # -------------------------------------------------------------- (spark, root)
