@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cerrado.llm.copies_join import join_values
 from cerrado.llm.stored import stored
 
 
@@ -12,20 +13,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); a component is named by its smallest node.
 
     Large-star and small-star steps take turns until nothing changes: each node
-    hands its neighbours to the smallest one it knows. Only a smallest
-    neighbour is kept per node and task, so a node with very many links costs
-    no more memory than others. Edges are stored after each round.
+    hands its neighbours to the smallest one it knows. The links of a node with
+    very many of them stay in the tasks that read them; only its smallest
+    neighbour is sent there. Links are stored after each step. Repeated links
+    and links of a node to itself change nothing; those with a null are left
+    out. Without links there are no rows.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        edges = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        lower = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        edges = edges.join(lower, F.col("a") == F.col("node"))
-        edges = stored(edges.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
-                       .select("e.*").where("a <> b").distinct(), "edges")
+        upward = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        nearest = edges.union(upward).groupBy(F.col("a").alias("of_a")).agg(
+            F.least(F.min("b"), F.first("a")).alias("least"), F.count_if(F.col("b") > F.col("a")).alias("copies"))
+        moved = stored(join_values(upward, nearest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")), "moved-edges")
+        lower = moved.groupBy(F.col("a").alias("of_a")).agg(F.min("b").alias("least"), F.count("*").alias("copies"))
+        ends = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        edges = stored(join_values(moved, lower, "a").select(F.explode(ends).alias("e")).select("e.*").where("a <> b").distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break
