@@ -43,25 +43,28 @@ def _part(out: str, kind: str, batch_id: int, merge_every: int) -> str:
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, merge_every: int = MERGE_EVERY) -> None:
-    """Write one micro-batch's part of the keyed tables, its rejects and its row counts."""
-    parsed = feed.parse_messages(batch).persist()
-    try:
-        valid = parsed.where(F.col("reject_reason").isNull()).select(
-            "topic", "partition", "offset", "timestamp", *[F.col(f"msg.{f}").alias(f) for f in feed.MESSAGE_FIELDS])
-        rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-            "topic", "partition", "offset", F.col("reject_reason").alias("reason"), "raw")
-        latest = incidents.merge_latest(incidents.project_to_table(valid))
-        latest.write.mode("overwrite").parquet(_part(out, TABLES_DIR, batch_id, merge_every))
-        rejects.write.mode("overwrite").parquet(os.path.join(out, REJECTS_DIR, f"batch={batch_id}"))
-        metrics = parsed.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count_if(F.col("reject_reason").isNull()).alias("valid_rows"),
-                             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows"))
-        metrics.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("overwrite").parquet(
-            _part(out, METRICS_DIR, batch_id, merge_every))
-    finally:
-        parsed.unpersist()
+    """Write one micro-batch's part of the keyed tables, its rejects and its row counts.
+
+    Each table reads the batch anew. Parsed messages take many times the space
+    of stored ones, so a batch kept in memory would have tasks read far more
+    than their share of the feed.
+    """
+    spark = batch.sparkSession
+    parsed = feed.parse_messages(batch)
+    valid = parsed.where(F.col("reject_reason").isNull()).select(
+        "topic", "partition", "offset", "timestamp", *[F.col(f"msg.{f}").alias(f) for f in feed.MESSAGE_FIELDS])
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("reject_reason").alias("reason"), "raw")
+    latest = incidents.merge_latest(incidents.project_to_table(valid))
+    latest.write.mode("overwrite").parquet(_part(out, TABLES_DIR, batch_id, merge_every))
+    rejects_path = os.path.join(out, REJECTS_DIR, f"batch={batch_id}")
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    rows, rejected = batch.count(), spark.read.schema(rejects.schema).parquet(rejects_path).count()
+    counts = {"batch_id": batch_id, "rows": rows, "valid_rows": rows - rejected, "rejected_rows": rejected}
+    spark.range(1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counts.items()]).write.mode("overwrite").parquet(
+        _part(out, METRICS_DIR, batch_id, merge_every))
     if (batch_id + 1) % merge_every == 0:
-        merge_generation(batch.sparkSession, out, batch_id // merge_every)
+        merge_generation(spark, out, batch_id // merge_every)
 
 
 def _is_merged(spark: SparkSession, out: str, generation: int) -> bool:

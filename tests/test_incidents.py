@@ -68,3 +68,18 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, sf001, tmp_path)
     incident_stream.consume(spark, feed_path, out, files_per_trigger=1)
     again = incident_stream.final_tables(spark, out)
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
+
+
+def test_batch_is_counted_without_being_held_in_memory(spark, tmp_path, monkeypatch):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before, merge, during = held().size(), incidents.merge_latest, []
+
+    def watched(rows):
+        rows.count()
+        during.append(held().size())
+        return merge(rows)
+
+    monkeypatch.setattr(incidents, "merge_latest", watched)
+    incident_stream.process_batch(_records(spark), 3, str(tmp_path))
+    assert during == [before]
+    assert [tuple(r) for r in incident_stream.batch_metrics(spark, str(tmp_path)).collect()] == [(3, 10, 6, 4)]
