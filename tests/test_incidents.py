@@ -83,3 +83,20 @@ def test_batch_is_counted_without_being_held_in_memory(spark, tmp_path, monkeypa
     incident_stream.process_batch(_records(spark), 3, str(tmp_path))
     assert during == [before]
     assert [tuple(r) for r in incident_stream.batch_metrics(spark, str(tmp_path)).collect()] == [(3, 10, 6, 4)]
+
+
+def test_stream_fills_its_tables_without_holding_messages_in_memory(spark, tmp_path, monkeypatch):
+    records = _records(spark)
+    records.write.parquet(str(tmp_path / "feed"))
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before, project, during = held().size(), incidents.project_to_table, []
+
+    def watched(messages):
+        messages.count()
+        during.append(held().size())
+        return project(messages)
+
+    monkeypatch.setattr(incidents, "project_to_table", watched)
+    out = incident_stream.consume(spark, str(tmp_path / "feed"), str(tmp_path / "stream"))
+    assert during == [before]
+    assert sorted(map(str, incident_stream.final_tables(spark, out).collect())) == sorted(map(str, incidents.keyed_tables(records).collect()))
