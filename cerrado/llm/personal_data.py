@@ -6,7 +6,8 @@ that fail the check of their kind are not personal data; boosted trees decide on
 the others from their format and context. The trees learn from the fixed
 formats, without the marks by which these are recognised, and from the spans
 that fail. A span is added where its probability passes a threshold that gives
-the wanted precision on spans of both sorts held back from learning.
+the wanted precision on all spans of both sorts, each judged by trees that did
+not learn from it.
 """
 
 from __future__ import annotations
@@ -131,30 +132,34 @@ def _vectors(spans: DataFrame) -> DataFrame:
         spans.select("*", *kinds))
 
 
-def _fit(found: DataFrame, sample: int, precision: float) -> tuple[GBTClassificationModel | None, float]:
-    """Trees and threshold. Learns from at most about ``sample`` spans, chosen by a hash.
+def _fit(found: DataFrame, precision: float) -> tuple[GBTClassificationModel | None, float]:
+    """Trees that learn from every span, and the threshold.
 
-    Looser spans that pass their check may be real, so they are no examples of either sort.
+    Spans with the same description are one row that weighs as much as they do
+    together. For the threshold, each span is judged by trees that learn from
+    the other half of the spans. Looser spans that pass their check may be
+    real, so they are no examples of either sort.
     """
-    spans = found.select("row_no", F.explode("fixed").alias("s"), F.lit(1.0).alias("label")).unionByName(
-        found.select("row_no", F.explode("loose").alias("s"), F.lit(0.0).alias("label")).where("NOT s.possible")).select("row_no", "s.*", "label")
-    n = {r.label: r.n for r in spans.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(n) < 2:
+    spans = found.select("doc_id", F.explode("fixed").alias("s"), F.lit(1.0).alias("label")).unionByName(
+        found.select("doc_id", F.explode("loose").alias("s"), F.lit(0.0).alias("label")).where("NOT s.possible")).select("doc_id", "s.*", "label")
+    half = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(2))
+    rows = stored(spans.withColumn("half", half).groupBy("half", "label", "kind", *FEATURES).agg(
+        F.count("*").cast("double").alias("weight")), "spans")
+    if rows.select("half", "label").distinct().count() < 4:
         return None, 1.0
-    share = int(min(1.0, sample / sum(n.values())) * 1_000_000)
-    place = F.xxhash64("row_no", "start", "kind")
-    rows = stored(spans.where(F.pmod(place, F.lit(1_000_000)) < share).withColumn("held", F.pmod(F.shiftright(place, 32), F.lit(4)) == 0), "spans")
-    learn = rows.where("NOT held")
-    if learn.select("label").distinct().count() < 2:
-        return None, 1.0
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1, featuresCol="features", labelCol="label").fit(_vectors(learn).select("features", "label"))
+
+    def learned(examples: DataFrame) -> GBTClassificationModel:
+        trees = GBTClassifier(maxIter=8, maxDepth=4, maxBins=256, seed=1, featuresCol="features", labelCol="label", weightCol="weight")
+        return trees.fit(_vectors(examples).select("features", "label", "weight"))
+
+    judged = reduce(DataFrame.unionByName, [_probability(learned(rows.where(F.col("half") != h)), rows.where(F.col("half") == h)) for h in (0, 1)])
     # One row for each hundredth of probability: the lowest one from which on the spans are precise enough.
-    levels = _probability(model, rows.where("held")).groupBy(F.floor(F.col("probability") * 100).alias("level")).agg(
-        F.sum("label").alias("good"), F.count("*").alias("n"))
+    levels = judged.groupBy(F.floor(F.col("probability") * 100).alias("level")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n"))
     above = Window.orderBy(F.desc("level"))
     good = levels.withColumn("precision", F.sum("good").over(above) / F.sum("n").over(above)).where(F.col("precision") >= precision)
     level = good.agg(F.min("level").alias("level")).first().level
-    return model, 1.0 if level is None else max(0.5, level / 100)
+    return learned(rows), 1.0 if level is None else max(0.5, level / 100)
 
 
 def _probability(model: GBTClassificationModel, spans: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(order), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, sample: int = 40_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """Spans of personal data in the whole text of each document.
 
     Takes ``doc_id, text``; other columns are ignored. Returns one row per
@@ -180,7 +185,7 @@ def find_personal_data(docs: DataFrame, sample: int = 40_000, precision: float =
     ones that fail their check, there is nothing to learn from and nothing is added.
     """
     found = stored(_candidates(docs), "spans-found")
-    model, threshold = _fit(found, sample, precision)
+    model, threshold = _fit(found, precision)
     short = "array<struct<kind:string,start:int,end:int>>"
     fixed = F.transform("fixed", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     rows = found.select("doc_id", "row_no", fixed.alias("fixed"))

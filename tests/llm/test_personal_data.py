@@ -1,5 +1,8 @@
 """Personal data written in looser ways."""
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
 from cerrado.llm import personal_data
 
 
@@ -14,3 +17,17 @@ def test_loose_spans_are_added(spark):
         real[i] = {phone, mail}
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: {rows[r.doc_id][1][s.start:s.end] for s in r.added} for r in found} == real
+
+
+def test_every_span_is_learned_from(spark, monkeypatch):
+    # Made-up numbers: in each text a phone number and an address whose last part is too large.
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.format_string("call +1 555 010-%05d, version 10.0.0.%d", "id", F.col("id") % 700 + 300).alias("text"))
+    fit, learned = GBTClassifier.fit, []
+
+    def counted(trees, rows):
+        learned.append(rows.agg(F.sum("weight") if "weight" in rows.columns else F.count("*")).first()[0])
+        return fit(trees, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counted)
+    assert personal_data.find_personal_data(docs).where("size(fixed) = 1").count() == 25_000
+    assert max(learned) == 50_000
