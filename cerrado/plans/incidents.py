@@ -45,17 +45,20 @@ def project_to_table(messages: DataFrame) -> DataFrame:
     return messages.select(*cols, *ORDER)
 
 
-def merge_latest(rows: DataFrame) -> DataFrame:
-    """One row per (table_name, id): the message greatest in (timestamp, topic, partition, offset)."""
-    value = F.struct(*[F.col(f) for f in feed.MESSAGE_FIELDS if f != "id"], *[F.col(c) for c in ORDER])
+def merge_latest(rows: DataFrame, fields: list[str] = feed.MESSAGE_FIELDS) -> DataFrame:
+    """One row per (table_name, id): the message greatest in (timestamp, topic, partition, offset).
+
+    Only ``fields`` of it are kept and moved between tasks.
+    """
+    kept = [f for f in fields if f != "id"] + ORDER
+    value = F.struct(*kept)
     out = rows.groupBy("table_name", "id").agg(F.max_by(value, F.struct(*ORDER)).alias("__v"))
-    return out.select("table_name", "id", *[F.col(f"__v.{f}").alias(f) for f in feed.MESSAGE_FIELDS if f != "id"],
-                      *[F.col(f"__v.{c}").alias(c) for c in ORDER])
+    return out.select("table_name", "id", *[F.col(f"__v.{c}").alias(c) for c in kept])
 
 
-def keyed_tables(records: DataFrame) -> DataFrame:
-    """The three keyed tables from a batch of broker records."""
-    return merge_latest(project_to_table(feed.valid_messages(records))).select("table_name", *feed.MESSAGE_FIELDS)
+def keyed_tables(records: DataFrame, fields: list[str] = feed.MESSAGE_FIELDS) -> DataFrame:
+    """The three keyed tables, or some of their fields, from a batch of broker records."""
+    return merge_latest(project_to_table(feed.valid_messages(records)), fields).select("table_name", *fields)
 
 
 def totals_by_municipality(municipio_rows: DataFrame) -> DataFrame:
@@ -119,10 +122,10 @@ def keyed_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_totals_by_municipality_job(spark: SparkSession, root: str) -> DataFrame:
-    t = keyed_tables(_feed(spark, root))
+    t = keyed_tables(_feed(spark, root), ["codigo_municipio", "ocorrencias", "vitimas"])
     return totals_by_municipality(t.where(F.col("table_name") == "municipio"))
 
 
 def incidents_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
-    t = keyed_tables(_feed(spark, root))
+    t = keyed_tables(_feed(spark, root), ["uf", "ano", "mes", "ocorrencias", "vitimas"])
     return by_state_month(t.where(F.col("table_name") == "estado"))

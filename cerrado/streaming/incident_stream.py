@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cerrado.plans import incidents
-from cerrado.session import work_path
+from cerrado.session import shuffle_tasks, tasks_for, work_path
 from cerrado.sources import feed
 from cerrado.sources.tables import read_stored, table_path
 
@@ -47,19 +47,21 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, merge_every: int =
 
     Each table reads the batch anew. Parsed messages take many times the space
     of stored ones, so a batch kept in memory would have tasks read far more
-    than their share of the feed.
+    than their share of the feed. The larger a batch is, the more tasks merge it.
     """
     spark = batch.sparkSession
+    rows, text_bytes = batch.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first()
     parsed = feed.parse_messages(batch)
     valid = parsed.where(F.col("reject_reason").isNull()).select(
         "topic", "partition", "offset", "timestamp", *[F.col(f"msg.{f}").alias(f) for f in feed.MESSAGE_FIELDS])
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", F.col("reject_reason").alias("reason"), "raw")
     latest = incidents.merge_latest(incidents.project_to_table(valid))
-    latest.write.mode("overwrite").parquet(_part(out, TABLES_DIR, batch_id, merge_every))
+    with shuffle_tasks(spark, tasks_for(text_bytes)):
+        latest.write.mode("overwrite").parquet(_part(out, TABLES_DIR, batch_id, merge_every))
     rejects_path = os.path.join(out, REJECTS_DIR, f"batch={batch_id}")
     rejects.write.mode("overwrite").parquet(rejects_path)
-    rows, rejected = batch.count(), spark.read.schema(rejects.schema).parquet(rejects_path).count()
+    rejected = spark.read.schema(rejects.schema).parquet(rejects_path).count()
     counts = {"batch_id": batch_id, "rows": rows, "valid_rows": rows - rejected, "rejected_rows": rejected}
     spark.range(1).select(*[F.lit(n).cast("bigint").alias(c) for c, n in counts.items()]).write.mode("overwrite").parquet(
         _part(out, METRICS_DIR, batch_id, merge_every))
@@ -93,6 +95,20 @@ def _generation_rows(spark: SparkSession, out: str, generation: int) -> DataFram
     return rows
 
 
+def _resolved(spark: SparkSession, out: str, generation: int) -> DataFrame:
+    """The keyed tables after a generation's committed parts.
+
+    Large tables are dealt out by id to as many tasks as their size asks for.
+    An id has one row at most in the base and in each part, so none is frequent.
+    """
+    rows = _generation_rows(spark, out, generation)
+    text = sum((F.coalesce(F.octet_length(f), F.lit(0)).cast("bigint") for f in feed.MESSAGE_FIELDS), F.lit(0))
+    tasks = tasks_for(rows.agg(F.coalesce(F.sum(text), F.lit(0))).first()[0])
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, "table_name", "id")
+    return incidents.merge_latest(rows)
+
+
 def merge_generation(spark: SparkSession, out: str, generation: int) -> None:
     """Merge a full generation of parts into the base of the next one.
 
@@ -102,8 +118,7 @@ def merge_generation(spark: SparkSession, out: str, generation: int) -> None:
     """
     if _is_merged(spark, out, generation + 1):
         return
-    base = incidents.merge_latest(_generation_rows(spark, out, generation))
-    base.write.mode("overwrite").parquet(os.path.join(out, BASES_DIR, f"generation={generation + 1}"))
+    _resolved(spark, out, generation).write.mode("overwrite").parquet(os.path.join(out, BASES_DIR, f"generation={generation + 1}"))
     spark.range(1).write.mode("overwrite").parquet(os.path.join(out, MERGED_DIR, f"generation={generation + 1}"))
 
 
@@ -132,8 +147,7 @@ def run_stream(stream: DataFrame, out: str, available_now: bool = True, merge_ev
 
 def final_tables(spark: SparkSession, out: str) -> DataFrame:
     """The keyed tables after the last committed batch."""
-    rows = _generation_rows(spark, out, current_generation(spark, out))
-    return incidents.merge_latest(rows).select("table_name", *feed.MESSAGE_FIELDS)
+    return _resolved(spark, out, current_generation(spark, out)).select("table_name", *feed.MESSAGE_FIELDS)
 
 
 def batch_metrics(spark: SparkSession, out: str) -> DataFrame:

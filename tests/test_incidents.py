@@ -1,7 +1,9 @@
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
+from cerrado import session
 from cerrado.plans import incidents
 from cerrado.sources import feed
 from cerrado.sources.tables import read_table
@@ -17,7 +19,6 @@ def _msg(i, gran, **kw):
 
 def _records(spark):
     # Broker records made up for the test: valid, repeated, corrected, invalid and undecodable messages.
-    import datetime as dt
     t = dt.datetime(2024, 6, 1)
     rows = [("m", 0, 0, t, _msg("a", "municipio")),
             ("m", 0, 1, t + dt.timedelta(1), _msg("a", "municipio", oc="1.234")),
@@ -100,3 +101,21 @@ def test_stream_fills_its_tables_without_holding_messages_in_memory(spark, tmp_p
     out = incident_stream.consume(spark, str(tmp_path / "feed"), str(tmp_path / "stream"))
     assert during == [before]
     assert sorted(map(str, incident_stream.final_tables(spark, out).collect())) == sorted(map(str, incidents.keyed_tables(records).collect()))
+
+
+def test_large_tables_are_merged_by_more_tasks_than_the_session_names(spark, tmp_path, monkeypatch):
+    # Messages made up for the test: 80 ids, every one sent twice.
+    rows = [("m", 0, i, dt.datetime(2024, 6, 1), _msg(f"id{i % 80}", "municipio", oc=str(i))) for i in range(160)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    records.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    settings = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(key) for key in settings]
+    monkeypatch.setattr(session, "TASK_TEXT_BYTES", 200)
+    out = incident_stream.consume(spark, str(tmp_path / "feed"), str(tmp_path / "stream"))
+    incident_stream.process_batch(records, 1, out)
+    for batch in (0, 1):
+        assert len(list((tmp_path / "stream/tables/generation=0" / f"batch={batch}").glob("*.parquet"))) > 2 * int(before[0])
+    tables = incident_stream.final_tables(spark, out)
+    assert tables.rdd.getNumPartitions() > 2 * int(before[0])
+    assert {r.id: r.ocorrencias for r in tables.collect()} == {f"id{i}": str(i + 80) for i in range(80)}
+    assert [spark.conf.get(key) for key in settings] == before
